@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from marketlens.functions import text
 from marketlens.sources.tables import Tables
 
-NEWEST_FIRST = (F.col("created_at").desc(), F.col("id").desc())
+
+def newest_first():
+    """Sort keys: created_at descending, then id descending (a total order)."""
+    return (F.col("created_at").desc(), F.col("id").desc())
 
 
 def _sellers(t: Tables) -> DataFrame:
@@ -76,7 +79,7 @@ def catalog_search(t: Tables, search: str = "", category: str = "") -> DataFrame
     return df.select(
         *LISTING_OUT, "category_name", "category_slug", "seller_name",
         "seller_township", "seller_verification",
-    ).orderBy(*NEWEST_FIRST)
+    ).orderBy(*newest_first())
 
 
 def listing_detail(t: Tables) -> DataFrame:
@@ -95,8 +98,8 @@ def _top_k(df: DataFrame, k: int) -> DataFrame:
     ``orderBy().limit()`` plans as a per-partition top-k merged into one
     partition of at most ``k`` rows; the numbering runs over those k rows only.
     """
-    top = df.orderBy(*NEWEST_FIRST).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*NEWEST_FIRST)))
+    top = df.orderBy(*newest_first()).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())))
 
 
 def featured_listings(t: Tables, k: int = 6) -> DataFrame:
@@ -175,7 +178,7 @@ def moderation_queue(t: Tables, status: str = "") -> DataFrame:
     return listings_with_names(t, listings).select(
         "id", "title", "price", "stock_quantity", "status", "created_at",
         "category_name", "seller_name", "seller_email",
-    ).orderBy(*NEWEST_FIRST)
+    ).orderBy(*newest_first())
 
 
 def seller_listings(t: Tables) -> DataFrame:
@@ -184,4 +187,4 @@ def seller_listings(t: Tables) -> DataFrame:
     return df.select(
         "user_id", "id", "title", "price", "stock_quantity", "status", "created_at",
         "category_name",
-    ).orderBy("user_id", *NEWEST_FIRST)
+    ).orderBy("user_id", *newest_first())

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from marketlens.functions import text
 from marketlens.sources.tables import Tables
 
-NEWEST_FIRST = (F.col("created_at").desc(), F.col("id").desc())
+
+def newest_first():
+    """Sort keys: created_at descending, then id descending (a total order)."""
+    return (F.col("created_at").desc(), F.col("id").desc())
 
 
 def user_stats(t: Tables) -> DataFrame:
@@ -59,7 +62,7 @@ def buyer_orders(t: Tables) -> DataFrame:
     return (
         orders.join(item_counts(t), "id", "left")
         .withColumn("items_count", F.coalesce("items_count", F.lit(0)).cast("bigint"))
-        .orderBy("buyer_id", *NEWEST_FIRST)
+        .orderBy("buyer_id", *newest_first())
     )
 
 
@@ -76,7 +79,7 @@ def orders_overview(t: Tables) -> DataFrame:
         .select("id", "order_reference", "buyer_name",
                 F.coalesce("items_count", F.lit(0)).cast("bigint").alias("items_count"),
                 "total_amount", "delivery_method", "payment_status", "order_status", "created_at")
-        .orderBy(*NEWEST_FIRST)
+        .orderBy(*newest_first())
     )
 
 
@@ -116,9 +119,6 @@ def seller_sales(t: Tables) -> DataFrame:
     )
 
 
-REFERENCE_SUFFIX = r"^.+-\d{8}-\d{6}-(\d{4,})$"
-
-
 def reference_second(ts: F.Column, prefix: str) -> F.Column:
     """``PREFIX-yyyyMMdd-HHmmss`` of a timestamp in UTC."""
     return F.concat(F.lit(prefix + "-"), F.date_format(ts, "yyyyMMdd-HHmmss"))

@@ -71,3 +71,51 @@ def allocate_serial(lines: pd.DataFrame, rule: str = "reference"):
             if (rule == "reference" and stock[l] - q <= 0) or (rule == "zero" and stock[l] <= 0):
                 sold[l] = True
     return outcomes, status, stock, sold
+
+
+def throttle_serial(events: pd.DataFrame, window_s: int = 900, max_failures: int = 5,
+                    day_s: int = 86_400):
+    """Replay login events across all keys in global (ts, event_id) order.
+
+    Returns (outcome and state per event_id, stored rows per key), applying
+    the purge of stale rows before every attempt that is not invalid.
+    """
+    ev = events[events.event_type == "login"].drop_duplicates("event_id").copy()
+    ev["key_email"] = ev.email.map(
+        lambda e: None if e is None or pd.isna(e) else e.strip(" \t\n\r\x0b\x00").lower())
+    ev["ts_s"] = ev.ts.map(lambda x: int(pd.Timestamp(x).timestamp()))
+    ev = ev.sort_values(["ts_s", "event_id"])
+    state: dict = {}
+    stored: dict = {}
+    out = {}
+    for e in ev.itertuples(index=False):
+        key = (e.key_email, e.ip_address)
+        if not e.key_email or e.has_password is not True:
+            st = state.get(key)
+            out[e.event_id] = ("invalid",) + (st if st else (None, None, None))
+            continue
+        for k in [k for k, row in stored.items()
+                  if (row["lock"] if row["lock"] is not None else row["last"]) < e.ts_s - day_s]:
+            del stored[k]
+        st = state.get(key)
+        if st and st[2] is not None and st[2] > e.ts_s:
+            outcome = "blocked"
+        elif e.credentials_ok is True:
+            outcome = "success"
+            state.pop(key, None)
+            stored.pop(key, None)
+        else:
+            outcome = "failed"
+            if st is None or e.ts_s - st[1] > window_s:
+                st = (1, e.ts_s, None)
+            else:
+                c = st[0] + 1
+                st = (c, e.ts_s, e.ts_s + window_s if c >= max_failures else None)
+            state[key] = st
+            if key in stored:
+                stored[key].update(count=st[0], last=st[1], lock=st[2])
+            else:
+                stored[key] = dict(count=st[0], last=st[1], lock=st[2], created=e.ts_s)
+        st = state.get(key)
+        out[e.event_id] = (outcome,) + (st if st else (None, None, None))
+    return out, stored

@@ -161,3 +161,24 @@ def order_references(t: Tables, prefix: str = "CT") -> DataFrame:
     return assign_references(new, used_suffixes(t, prefix), "created_at", prefix).select(
         "id", "order_reference"
     )
+
+
+def verification_queue(t: Tables) -> DataFrame:
+    """Every verification submission whose user exists, latest submitted first."""
+    users = t.users.select(F.col("id").alias("user_id"), "full_name", "email", "township")
+    return t.seller_verifications.join(users, "user_id").select(
+        "id", "user_id", "document_type", "document_number", "status", "reviewer_notes",
+        "submitted_at", "verified_at", "full_name", "email", "township",
+    ).orderBy(F.col("submitted_at").desc(), F.col("id").desc())
+
+
+def verification_report(t: Tables) -> DataFrame:
+    """Display-ready labels for every row of the verification queue."""
+    notes = F.col("reviewer_notes")
+    return verification_queue(t).select(
+        "id", "full_name", "email",
+        text.title_label("document_type").alias("document_label"),
+        text.first_upper("status").alias("status_label"),
+        F.when(notes.isNull() | notes.isin("", "0"), F.lit("No notes")).otherwise(notes).alias("notes_text"),
+        text.day_text("submitted_at").alias("submitted"),
+    )

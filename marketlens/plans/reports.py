@@ -50,6 +50,14 @@ def order_references(spark: SparkSession, source: str) -> DataFrame:
     return reports.order_references(load(spark, source), prefix="CT")
 
 
+def verification_queue(spark: SparkSession, source: str) -> DataFrame:
+    return reports.verification_queue(load(spark, source))
+
+
+def verification_report(spark: SparkSession, source: str) -> DataFrame:
+    return reports.verification_report(load(spark, source))
+
+
 def admin_dashboard_row(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
     """All dashboard counters in one row plus the ids of the k newest users and listings.
 

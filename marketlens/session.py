@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock for dates and labels, adaptive
@@ -16,9 +18,22 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs rely on to an existing session."""
+    """Apply the runtime settings the jobs rely on to an existing session.
+
+    A session in local mode without a checkpoint folder gets a fresh one
+    under the machine's temporary folder; on a cluster the folder must be
+    configured on shared storage, and ``checkpoint_dir`` says so.
+    """
     for key, value in REQUIRED_CONF.items():
-        spark.conf.set(key, value)
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    sc = spark.sparkContext
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
     return spark
 
 
@@ -27,13 +42,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or publish snapshots write under this folder, so it
     must be on storage every executor can reach. It is read from the session
-    (``spark.checkpoint.dir`` or the SparkContext's checkpoint directory);
-    nothing here invents a machine-local default.
+    (the SparkContext's checkpoint directory, else ``spark.checkpoint.dir``).
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        value = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    value = jdir.get() if jdir.isDefined() else spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

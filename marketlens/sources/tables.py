@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.session import configure
 from marketlens.sources import schemas
 
 
@@ -19,6 +20,7 @@ def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     Filters and column selections applied later reach the Parquet scan.
     """
     spec = schemas.ALL[name]
+    configure(spark)
     return spark.read.schema(spec.schema).parquet(table_path(source, name))
 
 
@@ -55,4 +57,6 @@ class Tables:
 
 
 def load(spark: SparkSession, source: str) -> Tables:
+    """The marketplace tables of ``source``, read lazily with declared schemas."""
+    configure(spark)
     return Tables(spark, source)

@@ -66,3 +66,69 @@ def home_page(spark: SparkSession, source: str, out_root: str | None = None) ->
     root = out_root or sinks.job_root(spark, "home_page")
     paths = sinks.publish(spark, root, {"home_page": home_page_rows(spark, source)})
     return spark.read.parquet(paths["home_page"]).orderBy("rank")
+
+
+# Reference SQL (DuckDB) for the catalog jobs, over views named like the tables.
+CATALOG_SEARCH_SQL = """
+SELECT l.id, l.user_id, l.category_id, l.title, l.description, l.price, l.stock_quantity,
+       l.item_condition, l.image_url, l.pickup_township, l.created_at,
+       c.name AS category_name, c.slug AS category_slug, u.full_name AS seller_name,
+       u.township AS seller_township, u.verification_status AS seller_verification
+FROM listings l JOIN categories c ON c.id = l.category_id JOIN users u ON u.id = l.user_id
+WHERE l.status = 'active'
+  AND (lower(strip_accents(l.title)) LIKE '%widget%'
+       OR lower(strip_accents(l.description)) LIKE '%widget%'
+       OR lower(strip_accents(u.township)) LIKE '%widget%')
+ORDER BY l.created_at DESC, l.id DESC
+"""
+
+LISTING_DETAIL_SQL = """
+SELECT l.id, l.user_id, l.category_id, l.title, l.description, l.price, l.stock_quantity,
+       l.item_condition, l.image_url, l.delivery_available, l.pickup_available,
+       l.pickup_township, l.created_at, c.name AS category_name, u.full_name AS seller_name,
+       u.township AS seller_township, u.language_pref AS seller_language,
+       u.verification_status AS seller_verification
+FROM listings l JOIN categories c ON c.id = l.category_id JOIN users u ON u.id = l.user_id
+WHERE l.status = 'active'
+"""
+
+FEATURED_LISTINGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY l.created_at DESC, l.id DESC) AS INTEGER) AS rank,
+       l.id, l.title, l.price, l.image_url, l.created_at, c.name AS category_name,
+       u.full_name AS seller_name, u.verification_status AS seller_verification
+FROM listings l JOIN categories c ON c.id = l.category_id JOIN users u ON u.id = l.user_id
+WHERE l.status = 'active'
+ORDER BY l.created_at DESC, l.id DESC
+LIMIT 6
+"""
+
+RECENT_LISTINGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY l.created_at DESC, l.id DESC) AS INTEGER) AS rank,
+       l.id, l.title, l.status, l.created_at, u.full_name AS seller_name
+FROM listings l JOIN users u ON u.id = l.user_id
+ORDER BY l.created_at DESC, l.id DESC
+LIMIT 5
+"""
+
+CATEGORY_LIST_SQL = "SELECT id, name, slug FROM categories ORDER BY lower(strip_accents(name)), id"
+
+MARKETPLACE_SNAPSHOT_SQL = """
+SELECT (SELECT count(*) FROM listings WHERE status = 'active') AS active_listings,
+       (SELECT count(*) FROM users WHERE verification_status = 'verified') AS verified_sellers,
+       (SELECT count(DISTINCT rtrim(lower(strip_accents(township)), ' ')) FROM users
+         WHERE trim(township, ' ') <> '') AS townships
+"""
+
+MODERATION_QUEUE_SQL = """
+SELECT l.id, l.title, l.price, l.stock_quantity, l.status, l.created_at,
+       c.name AS category_name, u.full_name AS seller_name, u.email AS seller_email
+FROM listings l JOIN categories c ON c.id = l.category_id JOIN users u ON u.id = l.user_id
+ORDER BY l.created_at DESC, l.id DESC
+"""
+
+SELLER_LISTINGS_SQL = """
+SELECT l.user_id, l.id, l.title, l.price, l.stock_quantity, l.status, l.created_at,
+       c.name AS category_name
+FROM listings l JOIN categories c ON c.id = l.category_id
+ORDER BY l.user_id, l.created_at DESC, l.id DESC
+"""

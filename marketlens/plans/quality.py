@@ -72,3 +72,48 @@ def ingest_tables(spark: SparkSession, source: str, out_root: str | None = None)
         )
         report = part if report is None else report.unionByName(part)
     return report
+
+
+# Reference SQL (DuckDB) for the foreign-key report, over views named like the tables.
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'user_roles' AS child_table, 'user_id' AS child_column,
+         CAST(user_id AS VARCHAR) || ',' || CAST(role_id AS VARCHAR) AS row_key, user_id AS missing_id
+  FROM user_roles WHERE user_id NOT IN (SELECT id FROM users)
+  UNION ALL
+  SELECT 'user_roles', 'assigned_by_user_id', CAST(user_id AS VARCHAR) || ',' || CAST(role_id AS VARCHAR),
+         assigned_by_user_id
+  FROM user_roles WHERE assigned_by_user_id IS NOT NULL AND assigned_by_user_id NOT IN (SELECT id FROM users)
+  UNION ALL
+  SELECT 'listings', 'user_id', CAST(id AS VARCHAR), user_id FROM listings
+  WHERE user_id NOT IN (SELECT id FROM users)
+  UNION ALL
+  SELECT 'seller_verifications', 'user_id', CAST(id AS VARCHAR), user_id FROM seller_verifications
+  WHERE user_id NOT IN (SELECT id FROM users)
+  UNION ALL
+  SELECT 'shop_orders', 'buyer_id', CAST(id AS VARCHAR), buyer_id FROM shop_orders
+  WHERE buyer_id NOT IN (SELECT id FROM users)
+  UNION ALL
+  SELECT 'order_items', 'seller_id', CAST(id AS VARCHAR), seller_id FROM order_items
+  WHERE seller_id NOT IN (SELECT id FROM users)
+  UNION ALL
+  SELECT 'user_roles', 'role_id', CAST(user_id AS VARCHAR) || ',' || CAST(role_id AS VARCHAR), role_id
+  FROM user_roles WHERE role_id NOT IN (SELECT id FROM roles)
+  UNION ALL
+  SELECT 'role_permissions', 'role_id', CAST(role_id AS VARCHAR) || ',' || CAST(permission_id AS VARCHAR),
+         role_id FROM role_permissions WHERE role_id NOT IN (SELECT id FROM roles)
+  UNION ALL
+  SELECT 'role_permissions', 'permission_id',
+         CAST(role_id AS VARCHAR) || ',' || CAST(permission_id AS VARCHAR), permission_id
+  FROM role_permissions WHERE permission_id NOT IN (SELECT id FROM permissions)
+  UNION ALL
+  SELECT 'listings', 'category_id', CAST(id AS VARCHAR), category_id FROM listings
+  WHERE category_id NOT IN (SELECT id FROM categories)
+  UNION ALL
+  SELECT 'order_items', 'order_id', CAST(id AS VARCHAR), order_id FROM order_items
+  WHERE order_id NOT IN (SELECT id FROM shop_orders)
+  UNION ALL
+  SELECT 'order_items', 'listing_id', CAST(id AS VARCHAR), listing_id FROM order_items
+  WHERE listing_id IS NOT NULL AND listing_id NOT IN (SELECT id FROM listings)
+)
+"""

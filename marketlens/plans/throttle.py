@@ -51,3 +51,16 @@ def purge_login_attempts(spark: SparkSession, source: str) -> DataFrame:
 def sign_in_eligibility(spark: SparkSession, source: str) -> DataFrame:
     t = load(spark, source)
     return throttle.sign_in_eligibility(t.web_events, t.users)
+
+
+# Reference SQL (DuckDB), over views named like the tables.
+SIGN_IN_ELIGIBILITY_SQL = """
+WITH keys AS (
+  SELECT DISTINCT lower(trim(email, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(0))) AS email
+  FROM web_events WHERE event_type = 'login'
+)
+SELECT k.email, u.id AS user_id, u.account_status,
+       coalesce(u.account_status = 'active', false) AS may_sign_in
+FROM keys k LEFT JOIN users u ON lower(u.email) = k.email
+WHERE k.email IS NOT NULL AND k.email <> ''
+"""

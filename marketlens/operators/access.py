@@ -133,10 +133,6 @@ def actor_profiles(t: Tables) -> DataFrame:
     )
 
 
-def has_perm(perms: str, slug: str) -> F.Column:
-    return F.coalesce(F.array_contains(F.col(perms), F.lit(slug)), F.lit(False))
-
-
 def access_decisions(t: Tables, requests: DataFrame) -> DataFrame:
     """Answer access-check requests against the actor's profile.
 
@@ -303,7 +299,7 @@ def role_matrix(t: Tables) -> DataFrame:
 def staff_stats(t: Tables) -> DataFrame:
     """Staff role assignments by slug (assignments, not people) and their total."""
     staff = t.roles.filter("admin_area_access").select(F.col("id").alias("role_id"), "slug")
-    rows = t.user_roles.select("role_id").join(staff, "role_id")
+    rows = t.user_roles.select("user_id", "role_id").distinct().join(staff, "role_id")
     agg = rows.agg(
         F.count_if(F.col("slug") == "super_admin").alias("super_admins"),
         F.count_if(F.col("slug") == "admin").alias("admins"),

@@ -164,8 +164,9 @@ def grant_permissions(roles: DataFrame, permissions: DataFrame, role_permissions
         .select("role_id", "permission_id")
         .distinct()
     )
-    missing = ruled.join(role_permissions, ["role_id", "permission_id"], "left_anti")
-    return role_permissions.unionByName(missing)
+    existing = role_permissions.select("role_id", "permission_id").distinct()
+    missing = ruled.join(existing, ["role_id", "permission_id"], "left_anti")
+    return existing.unionByName(missing)
 
 
 def backfill_roles(users: DataFrame, user_roles: DataFrame, roles: DataFrame,

@@ -29,15 +29,16 @@ def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
 def data_quality_audit(spark: SparkSession, source: str, out_root: str | None = None) -> DataFrame:
     """Whole quality job: publish the three detail reports and their summary."""
     tables = _marketplace(spark, source)
-    details = {
-        "column_violations": sinks.checkpointed(quality.check_column_constraints(tables)),
-        "foreign_key_violations": sinks.checkpointed(quality.check_foreign_keys(tables)),
-        "unique_key_violations": sinks.checkpointed(quality.check_unique_keys(tables)),
-    }
-    summary = quality.audit_summary(*details.values())
-    root = out_root or sinks.job_root(spark, "data_quality_audit")
-    paths = sinks.publish(spark, root, {**details, "summary": summary})
-    return spark.read.parquet(paths["summary"])
+    run = sinks.Run(spark, out_root or sinks.job_root(spark, "data_quality_audit"))
+    run.write("column_violations", quality.check_column_constraints(tables))
+    run.write("foreign_key_violations", quality.check_foreign_keys(tables))
+    run.write("unique_key_violations", quality.check_unique_keys(tables))
+    summary = quality.audit_summary(
+        run.read("column_violations"), run.read("foreign_key_violations"),
+        run.read("unique_key_violations"),
+    )
+    run.write("summary", summary)
+    return spark.read.parquet(run.commit()["summary"])
 
 
 # Published layout of the clean tables: listings by status, orders by month.
@@ -48,30 +49,26 @@ def ingest_tables(spark: SparkSession, source: str, out_root: str | None = None)
     """Load every table with its declared schema, quarantine rows breaking a
     column rule (with their reasons), publish the clean tables together, and
     report rows read, kept and quarantined per table."""
-    clean, quarantine = {}, {}
+    run = sinks.Run(spark, out_root or sinks.job_root(spark, "ingest_tables"))
+    report = None
     for spec in schemas.MARKETPLACE + schemas.LOGS:
-        df = scan_table(spark, source, spec.name)
-        flagged = sinks.checkpointed(quality.with_reasons(df, spec))
+        flagged = quality.with_reasons(scan_table(spark, source, spec.name), spec)
         bad = F.size("reasons") > 0
         kept = flagged.filter(~bad).drop("reasons")
         if spec.name == "shop_orders":
             kept = kept.withColumn("order_month", F.date_format("created_at", "yyyy-MM"))
-        clean[spec.name] = kept
-        quarantine[spec.name + "_quarantine"] = flagged.filter(bad)
-    root = out_root or sinks.job_root(spark, "ingest_tables")
-    paths = sinks.publish(spark, root, {**clean, **quarantine}, partition_by=PARTITIONS)
-    report = None
-    for spec in schemas.MARKETPLACE + schemas.LOGS:
-        kept = spark.read.parquet(paths[spec.name]).agg(F.count(F.lit(1)).alias("rows_kept"))
-        bad = spark.read.parquet(paths[spec.name + "_quarantine"]) \
-            .agg(F.count(F.lit(1)).alias("rows_quarantined"))
-        part = kept.crossJoin(bad).select(
+        run.write(spec.name, kept, PARTITIONS.get(spec.name))
+        run.write(spec.name + "_quarantine", flagged.filter(bad))
+        part = run.read(spec.name).agg(F.count(F.lit(1)).alias("rows_kept")).crossJoin(
+            run.read(spec.name + "_quarantine").agg(F.count(F.lit(1)).alias("rows_quarantined"))
+        ).select(
             F.lit(spec.name).alias("table_name"),
             (F.col("rows_kept") + F.col("rows_quarantined")).cast("bigint").alias("rows_read"),
             F.col("rows_kept").cast("bigint"), F.col("rows_quarantined").cast("bigint"),
         )
         report = part if report is None else report.unionByName(part)
-    return report
+    run.write("report", report)
+    return spark.read.parquet(run.commit()["report"])
 
 
 # Reference SQL (DuckDB) for the foreign-key report, over views named like the tables.

@@ -113,7 +113,7 @@ SELECT count(*) FILTER (WHERE r.slug = 'super_admin') AS super_admins,
        count(*) FILTER (WHERE r.slug = 'admin') AS admins,
        count(*) FILTER (WHERE r.slug = 'moderator') AS moderators,
        count(*) FILTER (WHERE r.slug IN ('super_admin', 'admin', 'moderator')) AS staff_total
-FROM user_roles ur JOIN roles r ON r.id = ur.role_id
+FROM (SELECT DISTINCT user_id, role_id FROM user_roles) ur JOIN roles r ON r.id = ur.role_id
 WHERE r.admin_area_access
 """
 

@@ -31,6 +31,41 @@ def new_run_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+class Run:
+    """One run folder under ``root``: write tables one by one, then commit.
+
+    Later tables of a run may be derived from tables already written (read
+    them back with ``read``), which cuts lineage without a checkpoint.
+    Nothing is visible to ``read_published`` until ``commit``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.run_id = new_run_id()
+        self.base = f"{self.root}/runs/{self.run_id}"
+        self.paths: dict[str, str] = {}
+
+    def write(self, name: str, frame: DataFrame, partition_by: list[str] | None = None) -> str:
+        path = f"{self.base}/{name}"
+        writer = frame.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self.paths[name] = path
+        return path
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.paths[name])
+
+    def commit(self) -> dict[str, str]:
+        record = self.spark.createDataFrame(
+            [(self.run_id, dt.datetime.now(dt.timezone.utc), list(self.paths))], _COMMIT_SCHEMA
+        )
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        return dict(self.paths)
+
+
 def publish(
     spark: SparkSession,
     root: str,
@@ -44,21 +79,10 @@ def publish(
     the commit record is appended after the last table.
     """
     partition_by = partition_by or {}
-    run_id = new_run_id()
-    base = f"{root.rstrip('/')}/runs/{run_id}"
-    paths = {}
+    run = Run(spark, root)
     for name, frame in frames.items():
-        path = f"{base}/{name}"
-        writer = frame.write.mode("errorifexists")
-        if partition_by.get(name):
-            writer = writer.partitionBy(*partition_by[name])
-        writer.parquet(path)
-        paths[name] = path
-    record = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc), list(frames))], _COMMIT_SCHEMA
-    )
-    record.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_commits")
-    return paths
+        run.write(name, frame, partition_by.get(name))
+    return run.commit()
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:

@@ -106,6 +106,14 @@ def job_root(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cut a long lineage with a reliable checkpoint in the shared folder."""
+    """Cut a long lineage with a reliable checkpoint in the shared folder.
+
+    The frame is persisted while the checkpoint is written, so its plan runs
+    once (writing checkpoint files would otherwise recompute it).
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    cached = df.persist()
+    out = cached.checkpoint(eager=eager)
+    if eager:
+        cached.unpersist()
+    return out

@@ -14,9 +14,12 @@ def upsert_catalog(spark: SparkSession, source: str) -> DataFrame:
     return migration.upsert_roles(load(spark, source).roles)
 
 
-def insert_missing_users(spark: SparkSession, source: str) -> DataFrame:
-    result, _ = migration.insert_missing_users(load(spark, source).users)
-    return result
+def insert_missing_users(spark: SparkSession, source: str, out_root: str | None = None) -> DataFrame:
+    """Append the standard staff accounts whose email is free; publish the users table."""
+    result, users = migration.insert_missing_users(load(spark, source).users)
+    root = out_root or sinks.job_root(spark, "insert_missing_users")
+    paths = sinks.publish(spark, root, {"result": result, "users": users})
+    return spark.read.parquet(paths["result"])
 
 
 def grant_permissions(spark: SparkSession, source: str) -> DataFrame:

@@ -52,7 +52,12 @@ def ingest_tables(spark: SparkSession, source: str, out_root: str | None = None)
     run = sinks.Run(spark, out_root or sinks.job_root(spark, "ingest_tables"))
     report = None
     for spec in schemas.MARKETPLACE + schemas.LOGS:
-        flagged = quality.with_reasons(scan_table(spark, source, spec.name), spec)
+        df = scan_table(spark, source, spec.name)
+        if spec in schemas.MARKETPLACE:
+            flagged = quality.with_reasons(df, spec)
+        else:
+            # raw logs have no column rules beyond their declared types
+            flagged = df.withColumn("reasons", F.array().cast("array<string>"))
         bad = F.size("reasons") > 0
         kept = flagged.filter(~bad).drop("reasons")
         if spec.name == "shop_orders":

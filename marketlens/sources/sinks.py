@@ -117,3 +117,17 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     if eager:
         cached.unpersist()
     return out
+
+
+def checkpointed_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """A reliable checkpoint of ``df`` and its row count, from one action.
+
+    The count computes the (persisted) frame once; the checkpoint files are
+    then written from the cache.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=False)
+    n = out.count()
+    cached.unpersist()
+    return out, n

@@ -35,7 +35,7 @@ _EPOCH_SCHEMA = T.StructType([
 ])
 
 
-def read_event_stream(spark: SparkSession, events_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_event_stream(spark: SparkSession, events_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
     """The site's event log as a stream of Parquet files, with its declared schema.
 
     Files are taken oldest first, ``max_files_per_trigger`` per micro-batch.
@@ -138,7 +138,7 @@ def split_epoch(spark: SparkSession, batch: DataFrame, epoch: int, root: str,
 
 
 def run_arrivals(spark: SparkSession, events_dir: str, root: str, event_types: tuple[str, ...],
-                 delay_ms: int = 3 * DAY_MS, max_files_per_trigger: int = 1) -> None:
+                 delay_ms: int = 3 * DAY_MS, max_files_per_trigger: int = 16) -> None:
     """Run the first stage over every available file, then stop."""
     events = read_event_stream(spark, events_dir, max_files_per_trigger)
     cond = F.col("event_type").isin(*event_types)
@@ -154,8 +154,14 @@ def run_arrivals(spark: SparkSession, events_dir: str, root: str, event_types: t
         raise query.exception()
 
 
-def kept_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The kept events as a stream, in the order their epochs were written."""
+def kept_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 16) -> DataFrame:
+    """The kept events as a stream, in the order their epochs were written.
+
+    Each epoch is one file, so a micro-batch is always a run of whole epochs.
+    Every kept event's ts is at least (largest ts of earlier arrivals) minus
+    the delay, so no kept event is ever behind the second stage's watermark,
+    however many epochs a micro-batch takes.
+    """
     schema = T.StructType(list(schemas.WEB_EVENTS.schema.fields) + [
         T.StructField("event_date", T.DateType(), True),
         T.StructField("epoch", T.IntegerType(), True),

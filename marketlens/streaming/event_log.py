@@ -37,7 +37,7 @@ def land_epoch(batch: DataFrame, epoch: int, root: str) -> None:
 
 
 def event_log_ingest_stream(spark: SparkSession, events_dir: str, root: str,
-                            max_files_per_trigger: int = 1) -> DataFrame:
+                            max_files_per_trigger: int = 16) -> DataFrame:
     """Land every available event file under ``root`` and return the landed table."""
     query = (
         read_event_stream(spark, events_dir, max_files_per_trigger).writeStream

@@ -113,7 +113,7 @@ def throttle_outcomes_stream(kept: DataFrame, delay: str = "3 days") -> DataFram
 
 
 def login_throttle_stream(spark: SparkSession, events_dir: str, root: str,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int = 16) -> DataFrame:
     """Run both stages over every available event file; return all outcomes so far.
 
     Outcomes are appended to ``root/outcomes`` by Spark's exactly-once file

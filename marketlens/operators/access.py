@@ -338,3 +338,26 @@ def role_report(t: Tables) -> DataFrame:
         .otherwise(F.split(F.col("permission_names"), ", ")).alias("permission_list"),
         F.coalesce(F.col("description"), F.lit("No description provided.")).alias("description_text"),
     )
+
+
+def lookup_users(t: Tables, keys: DataFrame, by: str = "id") -> DataFrame:
+    """Resolve ``keys`` (a ``key`` column) to users by id or by email.
+
+    Emails are trimmed and lower-cased on both sides. Every key keeps one
+    row (user columns null when unknown); ``may_sign_in`` is true only for an
+    existing, active account.
+    """
+    if by == "id":
+        users = t.users.withColumn("_k", F.col("id"))
+        k = F.col("key").cast("bigint")
+    elif by == "email":
+        users = t.users.withColumn("_k", F.lower(text.clean("email")))
+        k = F.lower(text.clean(F.col("key")))
+    else:
+        raise ValueError("by must be 'id' or 'email'")
+    found = keys.withColumn("_k", k).join(
+        users.select("_k", F.col("id").alias("user_id"), "full_name", "account_status"), "_k", "left"
+    )
+    return found.drop("_k").withColumn(
+        "may_sign_in", F.coalesce(F.col("account_status") == "active", F.lit(False))
+    )

@@ -231,3 +231,17 @@ UNIQUE_KEYS = (
     ("seller_verifications", "user_id,document_type", ("user_id", "document_type")),
     ("shop_orders", "order_reference", ("order_reference",)),
 )
+
+# Column defaults applied when an insert omits a column (non-null timestamps
+# without a default take the time of the change).
+DEFAULTS = {
+    "users": {"language_pref": "English", "verification_status": "pending", "account_status": "active"},
+    "roles": {"admin_area_access": False, "sort_order": 0},
+    "permissions": {"module": "general"},
+    "categories": {"sort_order": 0},
+    "listings": {"stock_quantity": 1, "item_condition": "used", "delivery_available": True,
+                 "pickup_available": True, "status": "active"},
+    "seller_verifications": {"status": "pending"},
+    "shop_orders": {"delivery_fee": "0.00", "service_fee": "0.00", "payment_status": "pending",
+                    "order_status": "processing"},
+}

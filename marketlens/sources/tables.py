@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.session import configure
 from marketlens.sources import schemas
@@ -60,3 +64,29 @@ def load(spark: SparkSession, source: str) -> Tables:
     """The marketplace tables of ``source``, read lazily with declared schemas."""
     configure(spark)
     return Tables(spark, source)
+
+
+def bulk_load(rows: DataFrame, name: str, as_of: dt.datetime) -> DataFrame:
+    """Rows to insert into table ``name``, typed and completed like an insert.
+
+    Columns ``rows`` lacks take the table's default, else ``as_of`` for a
+    non-null timestamp, else null. Given columns are cast to the declared
+    type (ANSI casts fail on bad values). Extra columns are an error.
+    """
+    spec = schemas.ALL[name]
+    extra = set(rows.columns) - set(spec.columns)
+    if extra:
+        raise ValueError(f"{name} has no columns {sorted(extra)}")
+    defaults = schemas.DEFAULTS.get(name, {})
+    cols = []
+    for field in spec.schema.fields:
+        if field.name in rows.columns:
+            value = F.col(field.name)
+        elif field.name in defaults:
+            value = F.lit(defaults[field.name])
+        elif isinstance(field.dataType, T.TimestampType) and not field.nullable:
+            value = F.lit(as_of)
+        else:
+            value = F.lit(None)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return rows.select(*cols)

@@ -33,3 +33,28 @@ def test_next_ids_follow_the_largest_id(spark):
         .withColumn("base", F.lit(41))
     got = {r.name: r.id for r in next_ids(df, ["ts"], F.col("base")).collect()}
     assert got == {"a": 42, "b": 43, "c": 44}
+
+
+def test_bulk_load_fills_defaults(spark):
+    import datetime as dt
+
+    from marketlens.sources.tables import bulk_load
+
+    as_of = dt.datetime(2026, 7, 2, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(10, 3, 2, "Lamp", "A lamp", "12.50", "https://x.test/a.jpg")],
+                                 "id long, user_id long, category_id long, title string, "
+                                 "description string, price string, image_url string")
+    got = bulk_load(rows, "listings", as_of).collect()[0]
+    assert got.stock_quantity == 1 and got.item_condition == "used" and got.status == "active"
+    assert got.delivery_available and got.pickup_township is None
+    assert str(got.price) == "12.50"
+    assert got.created_at == as_of.replace(tzinfo=None)
+
+
+def test_lookup_users_by_email(spark):
+    from golden import frames
+    from marketlens.operators.access import lookup_users
+
+    keys = spark.createDataFrame([(" AYO@example.test ",), ("nobody@example.test",)], "key string")
+    got = {r.key: (r.user_id, r.may_sign_in) for r in lookup_users(frames(spark), keys, "email").collect()}
+    assert got == {" AYO@example.test ": (1, True), "nobody@example.test": (None, False)}

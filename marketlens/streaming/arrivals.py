@@ -1,7 +1,8 @@
 """First stage of the event streams: lateness by arrival order, and redeliveries.
 
 An event is late when its ts is more than ``delay`` below the largest ts of
-all events that arrived before it, in (received_at, event_id) order. That
+all events (of any type) that arrived before it, in (received_at, event_id)
+order. That
 rule depends only on arrival order, so any split of the stream into
 micro-batches gives the same kept events (a per-batch watermark would not).
 
@@ -107,8 +108,8 @@ def split_epoch(spark: SparkSession, batch: DataFrame, epoch: int, root: str,
     if done is not None and done.filter(F.col("epoch") == epoch).limit(1).count() > 0:
         return
     high = None if done is None else done.agg(F.max("high_water")).first()[0]
-    events = batch if event_filter is None else batch.filter(event_filter)
-    events = events.dropDuplicates(["event_id"])
+    # the high-water mark runs over every event read, whatever its type
+    events = batch.dropDuplicates(["event_id"])
     ordered = prefix_max_before(events, ["received_at", "event_id"], "ts", "_seen_before")
     seen = F.greatest(F.col("_seen_before"), F.lit(high).cast("timestamp")) if high is not None \
         else F.col("_seen_before")
@@ -117,7 +118,10 @@ def split_epoch(spark: SparkSession, batch: DataFrame, epoch: int, root: str,
         F.col("ts").isNotNull() & F.col("_seen").isNotNull()
         & (F.unix_millis("ts") < F.unix_millis("_seen") - F.lit(delay_ms)),
     ).drop("_seen_before").withColumn("event_date", F.to_date("ts"))
-    marked = marked.persist()
+    cached = marked.persist()
+    new_high = cached.agg(F.max("ts")).first()[0]
+    if event_filter is not None:
+        marked = marked.filter(event_filter)
     kept = marked.filter(~F.col("late"))
     previous = _read_or_none(spark, f"{root}/kept")
     if previous is not None:
@@ -129,12 +133,11 @@ def split_epoch(spark: SparkSession, batch: DataFrame, epoch: int, root: str,
     # no kept event ever reaches it behind its watermark.
     write_once(kept.select(*cols).coalesce(1), f"{root}/kept/epoch={epoch}")
     write_once(marked.filter("late").select(*cols), f"{root}/late/epoch={epoch}")
-    new_high = marked.agg(F.max("ts")).first()[0]
     if high is not None and (new_high is None or new_high < high):
         new_high = high
     spark.createDataFrame([(epoch, new_high)], _EPOCH_SCHEMA).coalesce(1) \
         .write.mode("append").parquet(f"{root}/_epochs")
-    marked.unpersist()
+    cached.unpersist()
 
 
 def run_arrivals(spark: SparkSession, events_dir: str, root: str, event_types: tuple[str, ...],

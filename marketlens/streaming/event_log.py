@@ -29,7 +29,9 @@ def land_epoch(batch: DataFrame, epoch: int, root: str) -> None:
         days = events.select("event_date").distinct()
         earlier = previous.join(F.broadcast(days), "event_date", "left_semi").select("event_id")
         events = events.join(earlier, "event_id", "left_anti")
-    write_once(events.select(*cols, "event_date").withColumn("epoch", F.lit(epoch)),
+    # one file per event day and epoch, not one per task and day
+    write_once(events.select(*cols, "event_date").withColumn("epoch", F.lit(epoch))
+               .repartition("event_date"),
                f"{root}/events/epoch={epoch}", partition_by=["event_date"])
     write_once(batch.filter(~good | F.col("event_type").isNull()).dropDuplicates(["event_id"]),
                f"{root}/quarantine/epoch={epoch}")

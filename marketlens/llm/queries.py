@@ -12,7 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import benchmark_overlap, compression_quality, piece_codec, token_counts
+from marketlens.llm import (
+    benchmark_overlap,
+    compression_quality,
+    license_blocks,
+    piece_codec,
+    secret_spans,
+    shingle_join,
+    token_counts,
+    url_rules,
+)
 
 #: Rows of one Arrow batch. With texts of 100 kB that is 50 MB in a Python worker.
 BATCH_ROWS = 500
@@ -55,3 +64,38 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
     return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), 1024)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to fetch each page, by listed rules and by rules mined from labelled pages.
+
+    The number in a page's path names the document taken from it, and so its labels.
+    """
+    pages = table(spark, folder, "pages")
+    number = F.try_to_number(F.regexp_extract(url_rules.url_part("url", "path"), r"/(\d{1,18})(?:\D|$)", 1), F.lit("9" * 18))
+    bad = F.max(F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False)))
+    labels = table(spark, folder, "labels").groupBy(F.col("doc_id").alias("number")).agg(bad.alias("bad"))
+    labelled = pages.select("url", number.cast("bigint").alias("number")).join(labels, "number").select("url", "bad")
+    return url_rules.judge_urls(pages, labelled).select(
+        "page_id", "host", "path", "rule", "verdict", "pattern", "confidence"
+    )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document names or carries a notice of."""
+    return license_blocks.scan_licenses(table(spark, folder, "documents"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of passwords, keys and tokens in each document."""
+    kind = secret_spans.count_kind
+    return secret_spans.scan_secrets(table(spark, folder, "documents")).select(
+        "doc_id", kind("base", "assign").alias("n_assign"), kind("base", "access").alias("n_access"),
+        kind("base", "hex").alias("n_hex"), F.sha2(secret_spans.listed("base"), 256).alias("base_sha256"),
+        secret_spans.listed("spans").alias("spans"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return shingle_join.near_duplicates(table(spark, folder, "documents"))

@@ -3,8 +3,8 @@
 Near-duplicate search puts things that may be similar under a common key. Here
 all similar pairs under any key are found, as far as they matter for the
 connected components, without comparing every pair: the members of a key are
-compared with one of them at a time, and those that are connected by then need
-no comparison. What stays unconnected is compared pair by pair at the end, so
+compared with one of them at a time, one comparison for each member and step,
+and those that are connected by then need none. What stays unconnected is compared pair by pair at the end, so
 no link is lost.
 """
 
@@ -13,13 +13,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.sources.sinks import checkpointed
 
-#: Compare all pairs once there are at most so many for each member.
-PAIRS_PER_MEMBER = 4
+#: Compare all pairs once there are at most so many for each member of a key.
+PAIRS_PER_MEMBER = 1
+#: Also do once only one in so many comparisons finds a link.
+WORTHWHILE = 5
 
 #: Rows of (id, ...) that are sent to every executor; more are shuffled.
 BROADCAST_ROWS = 500_000
@@ -68,15 +70,27 @@ def shared_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def link_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def total(numbers: Column) -> Column:
+    """Sum of an array of int."""
+    return F.aggregate(numbers, F.lit(0), lambda a, x: a + x)
+
+
+def link_groups(
+    members: DataFrame,
+    outlines: DataFrame,
+    possible: Callable[[Column, Column], Column],
+    similar: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """node and component for all nodes of ``members`` (key, node) that are similar to another one.
 
-    ``similar`` gets distinct pairs (a, b) with a < b and returns those that are
-    similar. Any two similar nodes under a common key are in one component,
-    whose name is its smallest node.
+    ``outlines`` (node, outline) has something small about each node once.
+    Nodes can only be similar if their outlines are ``possible`` together; such
+    pairs (a, b) go to ``similar``, which returns those that are. Any two
+    similar nodes under a common key are in one component, whose name is its
+    smallest node.
     """
     members = members.select("key", "node", F.col("node").alias("component"))
-    components, found = None, True
+    components, worthwhile = None, True
     for step in count():
         members = checkpointed(members)
         parts = members.groupBy("key", "component").agg(F.count("*").cast("double").alias("n"))
@@ -89,24 +103,31 @@ def link_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -
         if not left.members:
             break
         members = members.join(keys.select("key"), "key", "left_semi")
-        last = left.pairs <= PAIRS_PER_MEMBER * left.members or not found
+        last = left.pairs <= PAIRS_PER_MEMBER * left.members or not worthwhile
         if last:
-            other = members.toDF("key", "other", "other_component")
-            met = members.join(other, "key").where("component < other_component")
+            outlined = members.join(outlines, "node").select("key", "node", "outline", "component")
+            other = outlined.toDF("key", "other", "other_outline", "other_component")
+            met = outlined.join(other, "key").where(
+                (F.col("component") < F.col("other_component")) & possible(F.col("outline"), F.col("other_outline"))
+            )
         else:
             chosen = F.min(F.struct(F.xxhash64("node", F.lit(step)), "node", "component")).alias("one")
             met = (
-                members.join(members.groupBy("key").agg(chosen), "key")
-                .select("node", "component", F.col("one.node").alias("other"), F.col("one.component").alias("other_component"))
-                .where("component != other_component")
+                members.join(members.groupBy("key").agg(chosen), "key").where("component != one.component")
+                .groupBy("node").agg(F.min("one").alias("one"))
+                .select("node", F.col("one.node").alias("other"))
+                .join(outlines, "node")
+                .join(outlines.toDF("other", "other_outline"), "other")
+                .where(possible(F.col("outline"), F.col("other_outline")))
             )
-        pairs = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        pairs = checkpointed(met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
         links = checkpointed(similar(pairs).select("a", "b"))
-        found = not links.isEmpty()
-        if found:
+        n_links = links.count()
+        worthwhile = n_links * WORTHWHILE >= pairs.count()
+        if n_links:
             components = connected_components(links if components is None else links.union(components))
             members = (
-                members.select("key", "node").join(components, "node", "left")
+                members.drop("component").join(components, "node", "left")
                 .select("key", "node", F.coalesce("component", "node").alias("component"))
             )
         if last:

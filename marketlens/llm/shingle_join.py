@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrow_text import BLANK_SEPARATED, Text, find_words, mix, shingles, text_slices
-from marketlens.llm.linking import link_groups, sent_if_small, shared_keys
+from marketlens.llm.linking import link_groups, sent_if_small, shared_keys, total
 from marketlens.sources.sinks import checkpointed
 
 SHINGLE_WORDS = 4
@@ -28,6 +28,7 @@ SIMILAR = 85
 #: Each size band reaches up to this many times its lower end.
 BAND_RATIO = 1.5
 THIRDS = 3
+OUTLINE = 64
 #: Sets that a task remembers, so that it signs copies once.
 REMEMBERED = 500_000
 
@@ -69,33 +70,44 @@ def bands(size: int) -> range:
 
 def signatures(elements: np.ndarray) -> np.ndarray:
     """All signatures of a set, for each of its size bands."""
-    out = []
+    out = [np.zeros(0, np.uint64)]
     for band in bands(len(elements)):
         largest = int(np.floor(BAND_RATIO ** (band + 1) + 1e-6))
         # two similar sets of at most this size differ in at most this many elements
         differences = 2 * largest * (100 - SIMILAR) // (100 + SIMILAR)
-        parts = differences // 2 + 1
+        if not differences:
+            continue  # they are equal, and so one set already
+        parts = differences // 2 + 2
         spread = mix(elements ^ np.uint64(band + 1))
-        cell = (spread >> np.uint64(33)) % np.uint64(parts * THIRDS)
+        cell = ((spread >> np.uint64(33)) % np.uint64(parts * THIRDS)).astype(np.int64)
         sums = np.zeros(parts * THIRDS, np.uint64)
-        np.add.at(sums, cell.astype(np.int64), spread)
-        thirds = sums.reshape(parts, THIRDS)
+        np.add.at(sums, cell, spread)
+        thirds, filled = sums.reshape(parts, THIRDS), np.bincount(cell, minlength=len(sums)).reshape(parts, THIRDS)
         without_one = thirds.sum(1, dtype=np.uint64)[:, None] - thirds
+        empty = filled.sum(1)[:, None] == filled
         label = np.arange(parts * THIRDS, dtype=np.uint64) + np.uint64(band << 40)
-        out.append(mix(without_one.ravel() + mix(label)))
+        signed = mix(without_one.ravel() + mix(label))
+        # similar sets agree in two parts at least, so one part that says nothing can be left out
+        out.append(signed[~empty.ravel()] if empty.any(1).sum() <= 1 else signed)
     return np.concatenate(out).view(np.int64)
 
 
+def outline(elements: np.ndarray) -> np.ndarray:
+    """How many elements fall into each of ``OUTLINE`` cells. Sets differ by at least what their outlines do."""
+    return np.bincount((elements >> np.uint64(58)).astype(np.int64), minlength=OUTLINE).astype(np.int32)
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, text in text_slices(batches, "text"):
-        rows = [(len(s), set_name(s) if len(s) else None) for s in shingle_sets(text)]
+        rows = [(len(s), set_name(s) if len(s) else None, outline(s)) for s in shingle_sets(text)]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").cast(pa.int64()),
-                pa.array([n for n, _ in rows], pa.int64()),
-                pa.array([name for _, name in rows], pa.int64()),
+                pa.array([n for n, _, _ in rows], pa.int64()),
+                pa.array([name for _, name, _ in rows], pa.int64()),
+                pa.array([cells for _, _, cells in rows], pa.list_(pa.int32())),
             ],
-            names=["doc_id", "n_shingles", "node"],
+            names=["doc_id", "n_shingles", "node", "outline"],
         )
 
 
@@ -115,10 +127,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], names=["key", "node"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, text in text_slices(batches, "text"):
-        sets = [s.view(np.int64) for s in shingle_sets(text)]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "elements"])
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose texts are similar."""
+    for batch in batches:
+        one, other = ([s for _, text in text_slices([batch], c) for s in shingle_sets(text)] for c in ("text_a", "text_b"))
+        shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(one, other)], np.int64)
+        both = np.array([len(a) + len(b) for a, b in zip(one, other)], np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= SIMILAR * (both - shared)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -133,26 +148,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one set to the join.
     """
     docs = docs.select("doc_id", "text")
-    measured = checkpointed(docs.mapInArrow(_measure, "doc_id bigint, n_shingles bigint, node bigint"))
+    measured = checkpointed(docs.mapInArrow(_measure, "doc_id bigint, n_shingles bigint, node bigint, outline array<int>"))
     members = checkpointed(shared_keys(docs.mapInArrow(_sign, "key bigint, node bigint")).distinct())
-    holders = measured.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    holders = checkpointed(holders)
-    sets = (
-        docs.join(sent_if_small(holders), "doc_id").select("node", "text")
-        .mapInArrow(_sets, "node bigint, elements array<bigint>")
-        .dropDuplicates(["node"])
+    holders = checkpointed(
+        measured.join(members.select("node").distinct(), "node", "left_semi")
+        .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("outline").alias("outline"))
     )
-    sets = checkpointed(sets)
 
     def similar(pairs: DataFrame) -> DataFrame:
-        shared = F.size(F.array_intersect("of_a", "of_b"))
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = checkpointed(holders.join(nodes, "node", "left_semi").select("node", "doc_id"))
+        texts = docs.join(sent_if_small(wanted), "doc_id").groupBy("node").agg(F.first("text").alias("text"))
         return (
-            pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-            .withColumn("shared", shared)
-            .where(100 * F.col("shared") >= SIMILAR * (F.size("of_a") + F.size("of_b") - F.col("shared")))
+            pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            .select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a bigint, b bigint")
         )
 
-    components = link_groups(members, similar)
+    def possible(one: Column, other: Column) -> Column:
+        differ = F.zip_with(one, other, lambda x, y: F.abs(x - y))
+        both = F.zip_with(one, other, lambda x, y: x + y)
+        return (100 + SIMILAR) * total(differ) <= (100 - SIMILAR) * total(both)
+
+    components = link_groups(members, holders.select("node", "outline"), possible, similar)
     placed = measured.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = placed.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(first, "component", "left").select(

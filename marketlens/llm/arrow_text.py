@@ -157,3 +157,15 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     running = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=running[1:])
     return running[offsets[1:]] - running[offsets[:-1]]
+
+
+def find_lines(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end byte of every line, in order; an empty row has one empty line."""
+    data, offsets = text
+    breaks = np.flatnonzero(data == 10)
+    rows = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, "right") - 1])
+    start = np.concatenate([offsets[:-1], breaks + 1])
+    order = np.lexsort((start, rows))
+    rows, start = rows[order], start[order]
+    last = np.append(rows[1:] != rows[:-1], True)
+    return rows, start, np.where(last, offsets[rows + 1], np.append(start[1:], 0) - 1)

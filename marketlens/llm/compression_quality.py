@@ -22,6 +22,7 @@ from marketlens.sources.sinks import checkpointed
 from marketlens.llm.arrow_text import (
     BLANK_SEPARATED,
     Text,
+    find_lines,
     find_words,
     mix,
     prefix_hashes,
@@ -74,17 +75,10 @@ def _row_salt(rows: np.ndarray) -> np.ndarray:
 
 def _duplicate_lines(text: Text, word_start: np.ndarray, prefix: np.ndarray) -> np.ndarray:
     """Per row: lines with a word that equal an earlier line of the row."""
-    data, offsets = text
-    breaks = np.flatnonzero(data == 10)
-    rows = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, "right") - 1])
-    start = np.concatenate([offsets[:-1], breaks + 1])
-    order = np.lexsort((start, rows))
-    rows, start = rows[order], start[order]
-    last = np.append(rows[1:] != rows[:-1], True)
-    end = np.where(last, offsets[rows + 1], np.append(start[1:], 0) - 1)
+    rows, start, end = find_lines(text)
     with_word = np.searchsorted(word_start, end) > np.searchsorted(word_start, start)
     keys = span_hashes(prefix, start[with_word], end[with_word]) ^ _row_salt(rows[with_word])
-    return np.bincount(rows[with_word][_later_copies(keys)], minlength=len(offsets) - 1)
+    return np.bincount(rows[with_word][_later_copies(keys)], minlength=len(text.offsets) - 1)
 
 
 def _compression(compressor: zstandard.ZstdCompressor, raw: memoryview) -> tuple[float, float]:

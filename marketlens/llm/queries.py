@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.llm import (
     benchmark_overlap,
     compression_quality,
+    fuzzy_lines,
     license_blocks,
     piece_codec,
     secret_spans,
@@ -99,3 +100,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return shingle_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that repeat earlier ones."""
+    return fuzzy_lines.without_repeated_lines(table(spark, folder, "documents")).select("doc_id", "text")

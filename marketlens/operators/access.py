@@ -178,17 +178,11 @@ def manages_roles(actor_slugs: F.Column, actor_perms: F.Column, slugs: F.Column)
     )
 
 
-# Staff actors are a small share of users; above this many the pairing uses
-# a shuffled product instead of broadcasting the actors to every task.
-ACTOR_BROADCAST_LIMIT = 100_000
-
-
 def manageable_users(t: Tables) -> DataFrame:
     """``can_edit`` and ``can_delete`` for every (staff actor, user) pair.
 
-    The result is by definition every actor against every user. The actors
-    (users with admin.access) are counted first; when they fit the limit they
-    are broadcast, so each partition of users pairs locally without a shuffle.
+    The result is by definition every actor (user with admin.access) against
+    every user.
     """
     prof = access_profiles(t)
     actors = prof.filter("is_admin").select(
@@ -197,9 +191,7 @@ def manageable_users(t: Tables) -> DataFrame:
         F.col("permission_slugs").alias("a_perms"),
     )
     users = prof.select("user_id", F.col("role_slugs").alias("u_slugs"))
-    n_actors = actors.count()
-    side = F.broadcast(actors) if n_actors <= ACTOR_BROADCAST_LIMIT else actors
-    pairs = users.crossJoin(side)
+    pairs = users.crossJoin(actors)
     ok = manages_roles(F.col("a_slugs"), F.col("a_perms"), F.col("u_slugs"))
     return pairs.select(
         "actor_id",
@@ -216,7 +208,7 @@ def _directory_roles(t: Tables) -> DataFrame:
     agg = holdings(t).groupBy("user_id").agg(F.array_sort(F.collect_set(st)).alias("_r"))
     return agg.select(
         "user_id",
-        F.array_join(F.transform("_r", lambda r: r["name"]), ", ").alias("role_names"),
+        F.array_join(F.array_distinct(F.transform("_r", lambda r: r["name"])), ", ").alias("role_names"),
         F.array_join(F.transform("_r", lambda r: r["slug"]), ",").alias("role_slugs"),
     )
 

@@ -177,8 +177,11 @@ def _guard(errors: Column, *checks: tuple[Column, str]) -> Column:
     return out
 
 
-def save_users(t: Tables) -> dict[str, DataFrame]:
-    """Staff create or edit users; roles replaced, old hash kept on a blank password."""
+def save_users(t: Tables, existing_profiles: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Staff create or edit users; roles replaced, old hash kept on a blank password.
+
+    Sellers get a profile unless ``existing_profiles`` (user_id) has one.
+    """
     v = rq.validate_user_edits(t)
     existing = t.users.select(F.col("id").alias("user_id")).withColumn("_exists", F.lit(True))
     v = v.join(existing, "user_id", "left")
@@ -229,9 +232,10 @@ def save_users(t: Tables) -> dict[str, DataFrame]:
                            "full_name", "township") \
         .unionByName(updates.select("user_id", "role_ids", "role_slugs", "actor_id", "ts",
                                     "full_name", "township"))
-    profiles = seller_profile_rows(
-        saved.filter(F.array_contains("role_slugs", "seller")).select("user_id", "full_name", "township")
-    )
+    sellers = saved.filter(F.array_contains("role_slugs", "seller")).select("user_id", "full_name", "township")
+    if existing_profiles is not None:
+        sellers = sellers.join(existing_profiles.select("user_id"), "user_id", "left_anti")
+    profiles = seller_profile_rows(sellers)
     return {
         "result": result,
         "users": users.unionByName(new_users),

@@ -150,7 +150,7 @@ def assign_references(new: DataFrame, used: DataFrame, ts_col: str, prefix: str
     n = (base + rank).cast("decimal(38,0)").cast("string")
     return (
         with_second.join(used, "second", "left")
-        .withColumn("order_reference", F.concat(F.col("second"), F.lit("-"), F.lpad(n, 4, "0")))
+        .withColumn("order_reference", F.concat(F.col("second"), F.lit("-"), n))
         .drop("second", "max_suffix")
     )
 

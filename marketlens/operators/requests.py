@@ -173,11 +173,10 @@ def validate_user_edits(t, form_posts: DataFrame | None = None) -> DataFrame:
     req = req.join(access.actor_profiles(t), "actor_id", "left")
     req = req.join(current_role_slugs(t), "user_id", "left")
     actor_super = F.coalesce(F.col("actor_is_super_admin"), F.lit(False))
-    req = req.withColumn(
-        "role_slugs",
-        F.when(actor_super, F.col("role_slugs"))
-        .otherwise(F.filter("role_slugs", lambda s: s != "super_admin")),
-    )
+    req = req.withColumns({
+        "role_slugs": F.filter("role_slugs", lambda s: actor_super | (s != "super_admin")),
+        "role_ids": F.filter("role_ids", lambda _, i: actor_super | (F.get("role_slugs", i) != "super_admin")),
+    })
     owners = email_owners(t.users)
     req = req.join(
         owners,

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.sources import schemas
+from marketlens.sources.sinks import checkpointed
 
 DAY_MS = 86_400_000
 
@@ -85,7 +86,8 @@ def prefix_max_before(df: DataFrame, order: list[str], value: str, name: str) ->
     running maximum plus the maximum of all earlier partitions gives the
     global prefix maximum.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    # stored once: adaptive execution may merge partitions differently in each use
+    ranged = checkpointed(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
     w_local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value).over(w_local))
     parts = ranged.groupBy("_part").agg(F.max(value).alias("_pmax"))

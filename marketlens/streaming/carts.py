@@ -104,7 +104,7 @@ def upsert_carts(batch: DataFrame, epoch: int, root: str) -> None:
 
 
 def cart_stream(spark: SparkSession, events_dir: str, root: str, addable: DataFrame,
-                max_files_per_trigger: int = 16, delay: str = "3 days") -> DataFrame:
+                max_files_per_trigger: int = 16, delay: str = "3 days 1 second") -> DataFrame:
     """Run both stages over every available event file; return the cart table.
 
     ``addable`` (listing_id, stock) is read once as a fixed snapshot and

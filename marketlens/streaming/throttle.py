@@ -22,7 +22,6 @@ from marketlens.functions import text
 from marketlens.operators.throttle import MAX_FAILURES, WINDOW_S
 from marketlens.streaming import arrivals
 
-DAY_MS = 86_400_000
 OUT_SCHEMA = ("event_id long, email string, ip_address string, ts_ms long, outcome string, "
               "failed_attempts int, last_ms long, lock_ms long")
 STATE_SCHEMA = "count int, last_ms long, lock_ms long, pending string, done_ts long, done_id long"
@@ -71,15 +70,12 @@ def make_throttle_fn(window_s: int = WINDOW_S, max_failures: int = MAX_FAILURES)
                                                window_ms, max_failures)
             rows.append((eid, email, ip, ts, outcome, count, last, lock))
             done_ts, done_id = ts, eid
-        idle = count is None or max(lock or 0, last or 0) + DAY_MS < wm
-        if not rest and idle:
+        if not rest and count is None:
             state.remove()
         else:
             state.update((count, last, lock, json.dumps(rest), done_ts, done_id))
             if rest:
                 state.setTimeoutTimestamp(max(min(p[1] for p in rest), wm + 1))
-            else:
-                state.setTimeoutTimestamp(max(max(lock or 0, last or 0) + DAY_MS + 1, wm + 1))
         if rows:
             yield pd.DataFrame(rows, columns=["event_id", "email", "ip_address", "ts_ms", "outcome",
                                               "failed_attempts", "last_ms", "lock_ms"]).astype(
@@ -100,7 +96,7 @@ def login_attempts_stream(kept: DataFrame) -> DataFrame:
     )
 
 
-def throttle_outcomes_stream(kept: DataFrame, delay: str = "3 days") -> DataFrame:
+def throttle_outcomes_stream(kept: DataFrame, delay: str = "3 days 1 second") -> DataFrame:
     attempts = login_attempts_stream(kept).withWatermark("ts", delay)
     out = attempts.groupBy("email", "ip_address").applyInPandasWithState(
         make_throttle_fn(), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout

@@ -19,6 +19,7 @@ from marketlens.llm import (
     license_blocks,
     piece_codec,
     secret_spans,
+    shared_passages,
     shingle_join,
     token_counts,
     url_rules,
@@ -105,3 +106,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that repeat earlier ones."""
     return fuzzy_lines.without_repeated_lines(table(spark, folder, "documents")).select("doc_id", "text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with others."""
+    return shared_passages.shared_passages(table(spark, folder, "documents"))

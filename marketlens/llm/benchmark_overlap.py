@@ -71,7 +71,7 @@ def suffix_array(codes: np.ndarray) -> np.ndarray:
 
     def ordered(first: np.ndarray, second: np.ndarray, ahead: int) -> np.ndarray:
         key = first << np.uint64(42)
-        key[: n - ahead] |= second[ahead:] << np.uint64(21)
+        key[: max(n - ahead, 0)] |= second[ahead:] << np.uint64(21)
         key |= at
         key.sort()
         return key

@@ -69,12 +69,13 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     parts = labelled.select(
         F.concat(url_tokens("url"), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("parts")
     )
-    support = max(SUPPORT, FEWEST_PAGES / max(parts.count(), FEWEST_PAGES))
+    n_pages = parts.count()
+    support = max(SUPPORT, FEWEST_PAGES / max(n_pages, FEWEST_PAGES))
     model = FPGrowth(itemsCol="parts", minSupport=support, minConfidence=CONFIDENCE).fit(parts)
     # frequent parts and rules are few: each holds for SUPPORT of all pages at least
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("part"), "freq")
     rules = (
-        model.associationRules.where(F.col("consequent")[0] == BAD)
+        model.associationRules.where((F.col("consequent")[0] == BAD) & F.lit(n_pages >= FEWEST_PAGES))
         .select(F.array_sort("antecedent").alias("needed"), "confidence", "support")
     )
     rarest = Window.partitionBy("needed").orderBy("freq", "part")

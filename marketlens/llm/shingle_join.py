@@ -5,7 +5,8 @@ of shingles is split into so many parts that two similar sets differ in at most
 one element within some part; that part is split in three, and the two thirds
 without the difference are equal. A document's signatures are the hashes of all
 such pairs of thirds, so similar documents of one size band share a signature.
-Documents that do are compared in full.
+Of documents that do, small sketches are compared first, which rule out most
+pairs that are not similar; the others are compared in full.
 """
 
 from __future__ import annotations
@@ -127,6 +128,37 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], names=["key", "node"])
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """How many elements fall into each of many cells, one or two on average; 255 stands for more."""
+    bits = max(3, (len(elements) - 1).bit_length() - 1)
+    return np.minimum(np.bincount((elements >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8)
+
+
+def least_difference(one: np.ndarray, other: np.ndarray) -> int:
+    """Two sets with these sketches differ in at least so many elements."""
+    cells = min(len(one), len(other))
+    one, other = (np.minimum(s.reshape(cells, -1).sum(1, dtype=np.int64), 255) for s in (one, other))
+    return int(np.abs(one - other).sum())
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, text in text_slices(batches, "text"):
+        sets = list(shingle_sets(text))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node"), pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s).tobytes() for s in sets], pa.binary())],
+            names=["node", "size", "sketch"],
+        )
+
+
+def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose sketches leave it open that they are similar."""
+    for batch in batches:
+        one, other = ([np.frombuffer(s, np.uint8) for s in batch.column(c).to_pylist()] for c in ("sketch_a", "sketch_b"))
+        differ = np.array([least_difference(a, b) for a, b in zip(one, other)], np.int64)
+        both = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+        yield batch.select(["a", "b"]).filter(pa.array((100 + SIMILAR) * differ <= (100 - SIMILAR) * both))
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose texts are similar."""
     for batch in batches:
@@ -155,12 +187,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("outline").alias("outline"))
     )
 
-    def similar(pairs: DataFrame) -> DataFrame:
+    def texts_of(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = checkpointed(holders.join(nodes, "node", "left_semi").select("node", "doc_id"))
-        texts = docs.join(sent_if_small(wanted), "doc_id").groupBy("node").agg(F.first("text").alias("text"))
+        return docs.join(sent_if_small(wanted), "doc_id").select("node", "text")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        sketches = (
+            texts_of(pairs).mapInArrow(_sketches, "node bigint, size bigint, sketch binary")
+            .groupBy("node").agg(F.first(F.struct("size", "sketch")).alias("of")).select("node", "of.*")
+        )
+        close = checkpointed(
+            pairs.join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b")
+            .mapInArrow(_compare_sketches, "a bigint, b bigint")
+        )
+        texts = texts_of(close).groupBy("node").agg(F.first("text").alias("text"))
         return (
-            pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            close.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a bigint, b bigint")
         )
 

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from marketlens.llm import (
@@ -119,3 +120,15 @@ def test_longest_listed_rule_wins(spark, url, verdict):
 ])
 def test_empty_tables_give_no_rows(texts, find):
     assert find(texts("a").limit(0)).count() == 0
+
+
+def test_sketches_never_overstate_how_sets_differ():
+    rng = np.random.default_rng(5)
+    for size in (1, 2, 7, 60, 300, 513, 5000):
+        one = np.unique(rng.integers(0, 2**64, size, np.uint64))
+        for share in (0.0, 0.5, 0.9, 1.0):
+            other = np.unique(np.concatenate([one[: int(size * share)], rng.integers(0, 2**64, 1 + size // 3, np.uint64)]))
+            differ = len(np.setxor1d(one, other))
+            assert shingle_join.least_difference(shingle_join.sketch(one), shingle_join.sketch(other)) <= differ
+    crowded = np.arange(1000, dtype=np.uint64)  # all in one cell, more than it can count
+    assert shingle_join.least_difference(shingle_join.sketch(crowded), shingle_join.sketch(crowded[:990])) <= 10

@@ -22,6 +22,8 @@ from marketlens.sources.sinks import checkpointed
 PAIRS_PER_MEMBER = 1
 #: Also do once only one in so many comparisons finds a link.
 WORTHWHILE = 5
+#: After the first step, each step compares with another one in so many members.
+TURNS = 8
 
 #: Rows of (id, ...) that are sent to every executor; more are shuffled.
 BROADCAST_ROWS = 500_000
@@ -83,13 +85,17 @@ def link_groups(
 ) -> DataFrame:
     """node and component for all nodes of ``members`` (key, node) that are similar to another one.
 
-    ``outlines`` (node, outline) has something small about each node once.
+    ``members`` is already stored. ``outlines`` (node, outline) has something small about each node once.
     Nodes can only be similar if their outlines are ``possible`` together; such
     pairs (a, b) go to ``similar``, which returns those that are. Any two
     similar nodes under a common key are in one component, whose name is its
     smallest node.
     """
-    members = members.select("key", "node", F.col("node").alias("component"))
+    members = members.select("key", "node")
+    # what others are copies of shares most keys with them, so it is compared first
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
+    central = members.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("met"))
+    members = members.join(central, "node").select("key", "node", "met", F.col("node").alias("component"))
     components, worthwhile = None, True
     for step in count():
         members = checkpointed(members)
@@ -111,7 +117,8 @@ def link_groups(
                 (F.col("component") < F.col("other_component")) & possible(F.col("outline"), F.col("other_outline"))
             )
         else:
-            chosen = F.min(F.struct(F.xxhash64("node", F.lit(step)), "node", "component")).alias("one")
+            in_turn = F.lit(step == 0) | (F.pmod(F.xxhash64("node"), F.lit(TURNS)) == step % TURNS)
+            chosen = F.min(F.struct(~in_turn, -F.col("met"), "node", "component")).alias("one")
             met = (
                 members.join(members.groupBy("key").agg(chosen), "key").where("component != one.component")
                 .groupBy("node").agg(F.min("one").alias("one"))
@@ -128,7 +135,7 @@ def link_groups(
             components = connected_components(links if components is None else links.union(components))
             members = (
                 members.drop("component").join(components, "node", "left")
-                .select("key", "node", F.coalesce("component", "node").alias("component"))
+                .select("key", "node", "met", F.coalesce("component", "node").alias("component"))
             )
         if last:
             break

@@ -5,7 +5,8 @@ each shingle, the widest stretch in which it comes first. Two documents that
 share a long passage have the same shingle first in it, so windows of at least
 a passage's length meet under that shingle and the words that follow or precede
 it. Several orders make it likely that edits are survived. Documents that meet
-are laid side by side, and the stretches that agree are measured.
+are laid side by side, runs of words that agree are followed across edits, and
+the stretches they form are measured as a whole.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrow_text import ALPHANUMERIC, find_words, mix, shingles, text_slices
+from marketlens.llm.arrow_text import ALPHANUMERIC, Words, find_words, mix, shingles, text_slices
 from marketlens.llm.linking import sent_if_small
 from marketlens.sources.sinks import checkpointed
 
@@ -30,6 +31,8 @@ ORDERS = 3
 #: Documents meet when so many words agree on one side of a window's first shingle. Of those
 #: that do, neighbours agree in the wider stretch as well if any others do.
 NEAR_WORDS, WIDE_WORDS = 16, 25
+#: Each further step reaches so many times as far among the places of a key.
+FURTHER = 4
 
 PASSAGES = "doc_id bigint, start bigint, n_words bigint, other_doc bigint, other_start bigint"
 
@@ -92,21 +95,87 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def agreeing(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
-    """Stretches (begin, end) of at least ``PASSAGE_WORDS`` in which two aligned texts are similar."""
-    same = np.flatnonzero(np.diff(np.concatenate([[False], one == other, [False]]).astype(np.int8)))
-    out: list[list[int]] = []
-    for begin, end in zip(same[::2].tolist(), same[1::2].tolist()):
-        shared = max(0, end - begin - SHINGLE_WORDS + 1)
-        if not shared:
+def _agreeing(one: np.ndarray, other: np.ndarray) -> int:
+    """How many words two texts have in common from their beginnings on."""
+    n, at, step = min(len(one), len(other)), 0, 64
+    while at < n:
+        differ = np.flatnonzero(one[at : min(at + step, n)] != other[at : min(at + step, n)])
+        if len(differ):
+            return at + int(differ[0])
+        at, step = at + step, 4 * step
+    return n
+
+
+def _next_shared(one: np.ndarray, other: np.ndarray, furthest: int) -> tuple[int, int] | None:
+    """Places of the first shingle that both have, by the sum of the places, which is at most ``furthest``."""
+    size = 32
+    while True:
+        _, i, j = np.intersect1d(one[:size], other[:size], return_indices=True)
+        if len(i):
+            k = int(np.argmin(i + j))
+            if i[k] + j[k] <= min(size, furthest):
+                return int(i[k]), int(j[k])
+        if size >= min(furthest, max(len(one), len(other))):
+            return None
+        size *= 4
+
+
+def _walk(one: np.ndarray, other: np.ndarray, i: int, j: int, signs: tuple[np.ndarray, np.ndarray]) -> list[tuple[int, int, int]]:
+    """Runs (place, other place, words) that agree from a shared shingle at (i, j) to the right.
+
+    After an edit the next run may be at another shift. Similar passages have at most
+    a quarter as many shingles of their own as shared ones, so a wider gap ends the walk.
+    """
+    furthest = int(min(len(one), len(other)) * (1 / SIMILAR - 1))
+    runs = []
+    while True:
+        n = _agreeing(one[i:], other[j:])
+        runs.append((i, j, n))
+        i, j = i + n, j + n
+        gap = _next_shared(signs[0][i:], signs[1][j:], furthest)
+        if gap is None:
+            return runs
+        i, j = i + gap[0], j + gap[1]
+
+
+def _similar_stretches(runs: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Longest stretches (begin, end, other begin, other end) of a chain of runs that are similar as a whole."""
+    i, j, n = runs.T
+    shared = np.concatenate([[0], np.cumsum(n - SHINGLE_WORDS + 1)]) * (1 + SIMILAR)
+    # runs a to b are similar if upto[b] >= before[a]
+    before = shared[:-1] - SIMILAR * (i + j) - 1e-6
+    upto = shared[1:] - SIMILAR * (i + j + 2 * (n - SHINGLE_WORDS + 1))
+    parts = [(0, len(runs))]
+    while parts:
+        low, high = parts.pop()
+        best = np.maximum.accumulate(upto[low:high][::-1])[::-1]
+        last = low + np.searchsorted(-best, -before[low:high], "right") - 1
+        words = np.minimum(i[last] + n[last] - i[low:high], j[last] + n[last] - j[low:high])
+        k = int(np.argmax(words))
+        if words[k] < PASSAGE_WORDS:
+            continue
+        a, b = low + k, int(last[k])
+        yield int(i[a]), int(i[b] + n[b]), int(j[a]), int(j[b] + n[b])
+        parts += [part for part in ((low, a), (b + 1, high)) if part[0] < part[1]]
+
+
+def passages_of_pair(one: np.ndarray, other: np.ndarray, places: list[tuple[int, int]]) -> set[tuple[int, int, int, int]]:
+    """Similar passages (begin, end, other begin, other end) of two texts around shared shingles at ``places``."""
+    signs = tuple(shingles(Words(t, np.array([0, len(t)]), t, t), SHINGLE_WORDS)[0] for t in (one, other))
+    back = tuple(s[::-1] for s in signs)
+    walked: list[tuple[int, int, int]] = []
+    found = set()
+    for i, j in places:
+        if any(a <= i < a + n and i - a == j - b for a, b, n in walked):
             continue
-        if out:
-            all_shared, length = out[-1][2] + shared, end - out[-1][0] - SHINGLE_WORDS + 1
-            if all_shared >= SIMILAR * (2 * length - all_shared):
-                out[-1][1:] = [end, all_shared]
-                continue
-        out.append([begin, end, shared])
-    return [(begin, end) for begin, end, _ in out if end - begin >= PASSAGE_WORDS]
+        right = _walk(one, other, i, j, signs)
+        left = _walk(one[::-1], other[::-1], len(back[0]) - 1 - i, len(back[1]) - 1 - j, back)
+        left = [(len(one) - a - n, len(other) - b - n, n) for a, b, n in reversed(left)]
+        a, b, n = left.pop()
+        runs = [*left, (a, b, n + right[0][2] - SHINGLE_WORDS), *right[1:]]
+        walked += runs
+        found.update(_similar_stretches(np.array(runs)))
+    return found
 
 
 def _texts(batch: pa.RecordBatch, column: str) -> Iterator[np.ndarray]:
@@ -118,16 +187,29 @@ def _texts(batch: pa.RecordBatch, column: str) -> Iterator[np.ndarray]:
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        pairs = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "other_doc", "shift")))
-        for (doc, other, shift), one, two in zip(pairs, _texts(batch, "text"), _texts(batch, "other_text")):
-            begin, end = max(0, shift), min(len(one), len(two) + shift)
-            for a, b in agreeing(one[begin:end], two[begin - shift : end - shift]):
-                found.append((doc, begin + a, b - a, other, begin + a - shift))
-                found.append((other, begin + a - shift, b - a, doc, begin + a))
+        pairs = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "other_doc", "places")))
+        for (doc, other, places), one, two in zip(pairs, _texts(batch, "text"), _texts(batch, "other_text")):
+            for a, b, c, d in passages_of_pair(one, two, [(p["at"], p["other_at"]) for p in places]):
+                found.append((doc, a, b - a, other, c))
+                found.append((other, c, d - c, doc, a))
         names = [c.split()[0] for c in PASSAGES.split(", ")]
         yield pa.RecordBatch.from_pydict({n: pa.array([f[i] for f in found], pa.int64()) for i, n in enumerate(names)})
 
 
+def _compared(docs: DataFrame, met: DataFrame) -> DataFrame:
+    """``PASSAGES`` of the documents of ``met`` (doc_id, at, other (doc_id, at)), each pair of documents laid side by side once."""
+    here, there = F.struct("doc_id", "at"), F.col("other")
+    pairs = checkpointed(
+        met.where("other.doc_id != doc_id").select(F.greatest(here, there).alias("a"), F.least(here, there).alias("b"))
+        .groupBy(F.col("a.doc_id").alias("doc_id"), F.col("b.doc_id").alias("other_doc"))
+        .agg(F.collect_set(F.struct("a.at", F.col("b.at").alias("other_at"))).alias("places"))  # at most a document's places
+    )
+    ids = checkpointed(pairs.select(F.explode(F.array("doc_id", "other_doc")).alias("doc_id")).distinct())
+    texts = docs.join(sent_if_small(ids), "doc_id")
+    side_by_side = pairs.join(texts, "doc_id").join(texts.toDF("other_doc", "other_text"), "other_doc")
+    return checkpointed(side_by_side.select("doc_id", "other_doc", "places", "text", "other_text").mapInArrow(_measure, PASSAGES))
+
+
 def shared_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that other documents have as well.
 
@@ -135,31 +217,41 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     document with the smallest doc_id that it was found in, with its start
     there. Documents that share nothing, are shorter than a passage, or have no
     text have no row. Of a passage in many documents, each is compared with two
-    others rather than with all.
+    others first. Places that no passage covers by then are compared with more
+    and more of the others, until one does or none is left.
     """
     docs = docs.select("doc_id", "text")
     anchors = docs.mapInArrow(_anchors, "key bigint, wide bigint, doc_id bigint, at bigint")
     under_key = Window.partitionBy("key")
+    in_order = under_key.orderBy("wide", "doc_id", "at")
     place = F.struct("doc_id", "at")
-    met = (
-        anchors.withColumn("first", F.min(place).over(under_key))
-        .withColumn("previous", F.lag(place).over(under_key.orderBy("wide", "doc_id", "at")))
-        .select("doc_id", "at", F.explode(F.array("first", "previous")).alias("other"))
-        .where("other.doc_id != doc_id")
-    )
-    swap = F.col("other.doc_id") > F.col("doc_id")
-    pairs = checkpointed(
-        met.select(
-            F.greatest("doc_id", "other.doc_id").alias("doc_id"), F.least("doc_id", "other.doc_id").alias("other_doc"),
-            F.when(swap, F.col("other.at") - F.col("at")).otherwise(F.col("at") - F.col("other.at")).alias("shift"),
-        ).distinct()
+    places = checkpointed(
+        anchors.withColumn("first", F.min(place).over(under_key)).withColumn("last", F.max("doc_id").over(under_key))
+        .where("first.doc_id < last")
+        .select(
+            "key", "doc_id", "at", "first", F.lag(place).over(in_order).alias("previous"),
+            F.row_number().over(in_order).alias("rank"), F.count("*").over(under_key).alias("size"),
+        )
     )
-    ids = checkpointed(pairs.select(F.explode(F.array("doc_id", "other_doc")).alias("doc_id")).distinct())
-    texts = docs.join(sent_if_small(ids), "doc_id")
-    side_by_side = pairs.join(texts, "doc_id").join(texts.toDF("other_doc", "other_text"), "other_doc")
+    found = _compared(docs, places.select("doc_id", "at", F.explode(F.array("first", "previous")).alias("other")))
+    left, near = places.select("key", "doc_id", "at", "rank", "size"), 2
+    members = places.select("key", F.col("rank").alias("met"), place.alias("other"))
+    while True:
+        covered = found.select(F.col("doc_id").alias("in_doc"), "start", "n_words").distinct()
+        within = (F.col("doc_id") == F.col("in_doc")) & F.col("at").between(F.col("start"), F.col("start") + F.col("n_words") - 1)
+        left = checkpointed(left.where(F.col("size") >= 2 * near).join(covered, within, "left_anti"))
+        if left.isEmpty():
+            break
+        # both neighbours at each distance on the ring of a key's places
+        distance = F.explode(F.sequence(F.lit(near), F.least(F.lit(near * FURTHER - 1), F.floor(F.col("size") / 2).cast("int"))))
+        met = (
+            left.withColumn("distance", distance).withColumn("turn", F.explode(F.array(F.lit(1), F.lit(-1))))
+            .withColumn("met", (F.pmod(F.col("rank") - 1 + F.col("turn") * F.col("distance"), F.col("size")) + 1).cast("int"))
+            .join(members, ["key", "met"]).select("doc_id", "at", "other")
+        )
+        found, near = found.union(_compared(docs, met)), near * FURTHER
     return (
-        side_by_side.select("doc_id", "other_doc", "shift", "text", "other_text").mapInArrow(_measure, PASSAGES)
-        .groupBy("doc_id", "start", "n_words")
+        found.groupBy("doc_id", "start", "n_words")
         .agg(F.min(F.struct("other_doc", "other_start")).alias("other"))
         .select("doc_id", "start", "n_words", "other.*")
     )

@@ -89,6 +89,30 @@ def test_shared_passages_are_located(texts):
     assert got == [(0, 30, 60, 1), (1, 0, 60, 0)]
 
 
+def test_passages_with_inserted_words_are_shared(texts):
+    passage = prose(10, 960)
+    # a copy made up for this test, with one more word after every 48
+    copy = [word for i in range(0, 960, 48) for word in [*passage[i : i + 48], f"more{i}"]]
+    docs = texts(" ".join(prose(11, 20) + passage), " ".join(copy + prose(12, 30)))
+    got = sorted((r.doc_id, r.start, r.n_words, r.other_doc, r.other_start) for r in shared_passages.shared_passages(docs).collect())
+    assert got == [(0, 20, 960, 1, 0), (1, 0, 979, 0, 20)]
+
+
+def test_every_edited_copy_of_a_passage_finds_the_original(texts):
+    # copies made up for this test: one word of each is replaced, and the original is in the middle
+    passage, rng, rows = prose(13, 50), random.Random(14), []
+    for i in range(120):
+        at = rng.randrange(5, 45)
+        copy = passage if i == 60 else [*passage[:at], f"other{i}", *passage[at + 1 :]]
+        rows.append(" ".join(prose(100 + i, 20) + copy + prose(300 + i, 20)))
+    docs = texts(*rows)
+    anchors = docs.select("doc_id", "text").mapInArrow(shared_passages._anchors, "key bigint, wide bigint, doc_id bigint, at bigint")
+    keys = anchors.where("doc_id = 60").select("key").distinct()
+    meet = {r.doc_id for r in anchors.join(keys, "key").select("doc_id").distinct().collect()}
+    assert len(meet) > 60
+    assert meet <= {r.doc_id for r in shared_passages.shared_passages(docs).collect()}
+
+
 def test_licenses_by_name_and_by_notice(texts):
     got = by_id(license_blocks.scan_licenses(texts("the MIT-License", "Released under the MIT License.\nAll rights reserved", None)))
     assert [(got[i].n_base, got[i].first_word, got[i].labels) for i in range(3)] == [

@@ -44,7 +44,7 @@ LEVEL = 3
 
 #: Upper ends of the length bands in bytes; the last band has none.
 BANDS = [250, 500, 1000, 2000, 4000, 8000, 16000, 32000]
-#: Limits of a band with too few labelled documents: (lowest, highest) ratio.
+#: Limits while too few documents are labelled in all bands together: (lowest, highest) ratio.
 DEFAULT_LIMITS = (0.5, 4.0)
 FEWEST_LABELLED = 30
 #: Limits lie this far outside the range of all but one in 500 good documents.
@@ -139,22 +139,35 @@ def band(n_bytes: str = "n_bytes") -> F.Column:
     return sum((F.col(n_bytes) >= edge).cast("int") for edge in BANDS)
 
 
+def learned_from(counts: dict[int, int]) -> list[tuple[int, int, int]]:
+    """band, first and last: the nearest bands around each one that have ``FEWEST_LABELLED`` documents together."""
+    out = []
+    for middle in range(len(BANDS) + 1):
+        for reach in range(len(BANDS) + 1):
+            if sum(n for at, n in counts.items() if abs(at - middle) <= reach) >= FEWEST_LABELLED:
+                out.append((middle, middle - reach, middle + reach))
+                break
+    return out
+
+
 def learn_limits(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """Limits for each length band, from the documents that ``labels`` (doc_id, quality) calls good.
 
-    One row per band that has at least ``FEWEST_LABELLED`` of them.
+    A band with fewer than ``FEWEST_LABELLED`` of them also learns from its
+    neighbours. One row per band, or none if all bands together have too few.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     tails = F.array(F.lit(0.002), F.lit(0.998))
+    measured = measured.where("n_words > 0").join(good, "doc_id", "left_semi").select(band().alias("own"), "ratio", "chunk_ratio")
+    counts = {row.own: row["count"] for row in measured.groupBy("own").count().collect()}  # one row per band
+    reach = measured.sparkSession.createDataFrame(learned_from(counts), "band int, first int, last int")
     spread = (
-        measured.where("n_words > 0").join(good, "doc_id", "left_semi")
-        .groupBy(band().alias("band"))
+        measured.join(F.broadcast(reach), F.col("own").between(F.col("first"), F.col("last")))
+        .groupBy("band")
         .agg(
-            F.count("*").alias("n"),
             F.percentile_approx("ratio", tails, 10_000).alias("r"),
             F.percentile_approx("chunk_ratio", tails, 10_000).alias("c"),
         )
-        .where(F.col("n") >= FEWEST_LABELLED)
     )
     return spread.select(
         "band",

@@ -68,6 +68,14 @@ def test_quality_measures_and_verdict(spark, texts):
     ]
 
 
+def test_long_documents_get_limits_from_the_nearest_lengths(spark):
+    good = [(i, 500, 10_000 if i < 40 else 50_000, 1.7 + i % 10 / 100) for i in range(41)]
+    rows = [(i, n, 0, 0, 0, 0, size, ratio, ratio) for i, n, size, ratio in [*good, (90, 500, 50_000, 2.8), (91, 500, 50_000, 1.75)]]
+    labels = spark.createDataFrame([(i, 1) for i in range(41)], "doc_id long, quality int")
+    got = by_id(compression_quality.judged(spark.createDataFrame(rows, compression_quality.MEASURES), labels))
+    assert [got[i].kept for i in (40, 90, 91)] == [True, False, True]
+
+
 def test_near_duplicates_form_components(texts):
     base = prose(3, 120)
     near = base[:60] + ["changed"] + base[61:]

@@ -100,7 +100,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
-    return shingle_join.near_duplicates(table(spark, folder, "documents"))
+    return shingle_join.near_duplicates(table(spark, folder, "documents"), n_words=4, similar=85)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,9 +22,9 @@ from marketlens.llm.arrow_text import BLANK_SEPARATED, Text, find_words, mix, sh
 from marketlens.llm.linking import link_groups, sent_if_small, shared_keys, total
 from marketlens.sources.sinks import checkpointed
 
-SHINGLE_WORDS = 4
-#: Two documents are linked when 100 * shared shingles >= SIMILAR * all shingles of both.
-SIMILAR = 85
+#: Unless the caller says otherwise: words of a shingle, and the similarity in percent. Two
+#: documents are linked when 100 * shared shingles >= similar * all shingles of both.
+SHINGLE_WORDS, SIMILAR = 4, 85
 
 #: Each size band reaches up to this many times its lower end.
 BAND_RATIO = 1.5
@@ -34,13 +34,13 @@ OUTLINE = 64
 REMEMBERED = 500_000
 
 
-def shingle_sets(text: Text) -> Iterator[np.ndarray]:
+def shingle_sets(text: Text, n_words: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each row, sorted; fewer words than a shingle has are one, no words none."""
     words = find_words(text, BLANK_SEPARATED, True)
-    hashes, _ = shingles(words, SHINGLE_WORDS)
+    hashes, _ = shingles(words, n_words)
     for begin, end in zip(words.first[:-1], words.first[1:]):
-        if end - begin >= SHINGLE_WORDS:
-            yield np.unique(hashes[begin : end - SHINGLE_WORDS + 1])
+        if end - begin >= n_words:
+            yield np.unique(hashes[begin : end - n_words + 1])
         elif end > begin:
             yield mix(np.array([_sequence(words.hashes[begin:end])], np.uint64))
         else:
@@ -60,22 +60,22 @@ def set_name(elements: np.ndarray) -> np.int64:
     return mix(np.array([mix(elements).sum(dtype=np.uint64)]) + np.uint64(len(elements))).view(np.int64)[0]
 
 
-def bands(size: int) -> range:
+def bands(size: int, similar: int) -> range:
     """Size bands of a set: its own, and the one where the largest set similar to it may be.
 
     A pair meets in the band of its larger set.
     """
-    first, last = (int(np.floor(np.log(n) / np.log(BAND_RATIO) + 1e-9)) for n in (size, size * 100 // SIMILAR))
+    first, last = (int(np.floor(np.log(n) / np.log(BAND_RATIO) + 1e-9)) for n in (size, size * 100 // similar))
     return range(first, last + 1)
 
 
-def signatures(elements: np.ndarray) -> np.ndarray:
+def signatures(elements: np.ndarray, similar: int) -> np.ndarray:
     """All signatures of a set, for each of its size bands."""
     out = [np.zeros(0, np.uint64)]
-    for band in bands(len(elements)):
+    for band in bands(len(elements), similar):
         largest = int(np.floor(BAND_RATIO ** (band + 1) + 1e-6))
         # two similar sets of at most this size differ in at most this many elements
-        differences = 2 * largest * (100 - SIMILAR) // (100 + SIMILAR)
+        differences = 2 * largest * (100 - similar) // (100 + similar)
         if not differences:
             continue  # they are equal, and so one set already
         parts = differences // 2 + 2
@@ -98,9 +98,9 @@ def outline(elements: np.ndarray) -> np.ndarray:
     return np.bincount((elements >> np.uint64(58)).astype(np.int64), minlength=OUTLINE).astype(np.int32)
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     for batch, text in text_slices(batches, "text"):
-        rows = [(len(s), set_name(s) if len(s) else None, outline(s)) for s in shingle_sets(text)]
+        rows = [(len(s), set_name(s) if len(s) else None, outline(s)) for s in shingle_sets(text, n_words)]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").cast(pa.int64()),
@@ -112,17 +112,17 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], n_words: int, similar: int) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for _, text in text_slices(batches, "text"):
         keys, nodes = [], []
-        for elements in shingle_sets(text):
+        for elements in shingle_sets(text, n_words):
             if not len(elements) or (name := set_name(elements)) in seen:
                 continue
             if len(seen) >= REMEMBERED:
                 seen.clear()
             seen.add(name)
-            keys.append(signatures(elements))
+            keys.append(signatures(elements, similar))
             nodes.append(np.full(len(keys[-1]), name, np.int64))
         if keys:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], names=["key", "node"])
@@ -141,36 +141,39 @@ def least_difference(one: np.ndarray, other: np.ndarray) -> int:
     return int(np.abs(one - other).sum())
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     for batch, text in text_slices(batches, "text"):
-        sets = list(shingle_sets(text))
+        sets = list(shingle_sets(text, n_words))
         yield pa.RecordBatch.from_arrays(
             [batch.column("node"), pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s).tobytes() for s in sets], pa.binary())],
             names=["node", "size", "sketch"],
         )
 
 
-def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_sketches(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose sketches leave it open that they are similar."""
     for batch in batches:
         one, other = ([np.frombuffer(s, np.uint8) for s in batch.column(c).to_pylist()] for c in ("sketch_a", "sketch_b"))
         differ = np.array([least_difference(a, b) for a, b in zip(one, other)], np.int64)
         both = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-        yield batch.select(["a", "b"]).filter(pa.array((100 + SIMILAR) * differ <= (100 - SIMILAR) * both))
+        yield batch.select(["a", "b"]).filter(pa.array((100 + similar) * differ <= (100 - similar) * both))
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], n_words: int, similar: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose texts are similar."""
     for batch in batches:
-        one, other = ([s for _, text in text_slices([batch], c) for s in shingle_sets(text)] for c in ("text_a", "text_b"))
+        one, other = ([s for _, text in text_slices([batch], c) for s in shingle_sets(text, n_words)] for c in ("text_a", "text_b"))
         shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(one, other)], np.int64)
         both = np.array([len(a) + len(b) for a, b in zip(one, other)], np.int64)
-        yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= SIMILAR * (both - shared)))
+        yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= similar * (both - shared)))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, similar: int = SIMILAR) -> DataFrame:
     """Groups of near-duplicate documents among ``docs`` (doc_id, text).
 
+    Shingles of ``n_words`` words are compared; documents are linked from a
+    Jaccard similarity of ``similar`` percent on.
+
     One row per row of ``docs``: doc_id, n_shingles (distinct shingles) and
     component_id, the smallest doc_id that links lead to, itself included. A
     text without words, or null, has no shingles and is alone. Rows that repeat
@@ -180,8 +183,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one set to the join.
     """
     docs = docs.select("doc_id", "text")
-    measured = checkpointed(docs.mapInArrow(_measure, "doc_id bigint, n_shingles bigint, node bigint, outline array<int>"))
-    members = checkpointed(shared_keys(docs.mapInArrow(_sign, "key bigint, node bigint")).distinct())
+    measured = checkpointed(docs.mapInArrow(lambda batches: _measure(batches, n_words), "doc_id bigint, n_shingles bigint, node bigint, outline array<int>"))
+    members = checkpointed(shared_keys(docs.mapInArrow(lambda batches: _sign(batches, n_words, similar), "key bigint, node bigint")).distinct())
     holders = checkpointed(
         measured.join(members.select("node").distinct(), "node", "left_semi")
         .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("outline").alias("outline"))
@@ -192,27 +195,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         wanted = checkpointed(holders.join(nodes, "node", "left_semi").select("node", "doc_id"))
         return docs.join(sent_if_small(wanted), "doc_id").select("node", "text")
 
-    def similar(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame) -> DataFrame:
         sketches = (
-            texts_of(pairs).mapInArrow(_sketches, "node bigint, size bigint, sketch binary")
+            texts_of(pairs).mapInArrow(lambda batches: _sketches(batches, n_words), "node bigint, size bigint, sketch binary")
             .groupBy("node").agg(F.first(F.struct("size", "sketch")).alias("of")).select("node", "of.*")
         )
         close = checkpointed(
             pairs.join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b")
-            .mapInArrow(_compare_sketches, "a bigint, b bigint")
+            .mapInArrow(lambda batches: _compare_sketches(batches, similar), "a bigint, b bigint")
         )
         texts = texts_of(close).groupBy("node").agg(F.first("text").alias("text"))
         return (
             close.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a bigint, b bigint")
+            .select("a", "b", "text_a", "text_b").mapInArrow(lambda batches: _compare(batches, n_words, similar), "a bigint, b bigint")
         )
 
     def possible(one: Column, other: Column) -> Column:
         differ = F.zip_with(one, other, lambda x, y: F.abs(x - y))
         both = F.zip_with(one, other, lambda x, y: x + y)
-        return (100 + SIMILAR) * total(differ) <= (100 - SIMILAR) * total(both)
+        return (100 + similar) * total(differ) <= (100 - similar) * total(both)
 
-    components = link_groups(members, holders.select("node", "outline"), possible, similar)
+    components = link_groups(members, holders.select("node", "outline"), possible, linked)
     placed = measured.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = placed.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(first, "component", "left").select(
@@ -220,7 +223,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, n_words: int = SHINGLE_WORDS, similar: int = SIMILAR) -> DataFrame:
     """``docs`` with only the first document of each group of near duplicates; all columns stay."""
-    copies = near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct()
+    copies = near_duplicates(docs, n_words, similar).where("component_id != doc_id").select("doc_id").distinct()
     return docs.join(sent_if_small(checkpointed(copies)), "doc_id", "left_anti").select(docs.columns)

@@ -76,6 +76,15 @@ def test_long_documents_get_limits_from_the_nearest_lengths(spark):
     assert [got[i].kept for i in (40, 90, 91)] == [True, False, True]
 
 
+def test_corpus_keeps_one_of_documents_similar_on_five_words(spark, texts):
+    import corpus_pipeline
+
+    base = prose(15, 200)
+    near = [f"other{i}" if i in (40, 80, 120, 160) else word for i, word in enumerate(base)]
+    docs = texts(" ".join(base), " ".join(near))  # 176 of 216 shingles of five words, 181 of 213 of four
+    assert [r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()] == [0]
+
+
 def test_near_duplicates_form_components(texts):
     base = prose(3, 120)
     near = base[:60] + ["changed"] + base[61:]

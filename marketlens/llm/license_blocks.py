@@ -1,7 +1,8 @@
 """License notices in texts, found by set similarity with known notices.
 
-A block (a line) carries a notice when it holds at least ``CONTAINED`` of the
-notice's distinct words. The join that finds all such pairs orders words by how
+A block carries a notice when it holds at least ``CONTAINED`` of the notice's
+distinct words. Blocks are lines and, as notices are often wrapped, overlapping
+runs of words across lines, long enough for the longest notice. The join that finds all such pairs orders words by how
 rare they are in the whole corpus. A block that holds enough of a notice must
 hold one of the notice's few rarest words, so only those are joined on; what
 could still match by the number of words left in both is then compared in full.
@@ -83,6 +84,16 @@ def named_licenses(docs: DataFrame) -> DataFrame:
     )
 
 
+def _across_lines(docs: DataFrame, longest: int) -> DataFrame:
+    """doc_id and found, runs of words of each text with several lines; any ``longest`` words in a row are in one of them."""
+    found = F.col("all")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(found) - longest, F.lit(1)), F.lit(longest))
+    return (
+        docs.where(F.contains("text", F.lit("\n"))).select("doc_id", words(F.col("text")).alias("all"))
+        .select("doc_id", F.explode(F.transform(starts, lambda at: F.slice(found, at, 2 * longest))).alias("found"))
+    )
+
+
 def noticed_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """The similarity join: doc_id, label and contained for every notice that some block of a document holds.
 
@@ -91,15 +102,15 @@ def noticed_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES)
     spark = docs.sparkSession
     known = (
         spark.createDataFrame(notices, "label string, notice string")
-        .select("label", F.array_distinct(words(F.col("notice"))).alias("tokens"))
+        .select("label", F.array_distinct(words(F.col("notice"))).alias("tokens"), F.size(words(F.col("notice"))).alias("n"))
     )
     vocabulary = sorted({token for row in known.select("tokens").collect() for token in row.tokens})
-    blocks = (
-        docs.select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("block"))
-        .select("doc_id", words(F.col("block")).alias("found"))
-    )
+    text = F.coalesce("text", F.lit(""))
+    lines = docs.select("doc_id", F.explode(F.split(text, "\n")).alias("block")).select("doc_id", words(F.col("block")).alias("found"))
+    longest = max(row.n for row in known.select("n").collect())
+    blocks = lines.union(_across_lines(docs, longest))
     # corpus frequency of each word that any notice has; at most one row per such word
-    used = blocks.select(F.explode(F.array_intersect("found", F.lit(vocabulary))).alias("token"))
+    used = lines.select(F.explode(F.array_intersect("found", F.lit(vocabulary))).alias("token"))
     counts = {r.token: r["count"] for r in used.groupBy("token").count().collect()}
     by_rarity = sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
 

@@ -137,6 +137,16 @@ def test_licenses_by_name_and_by_notice(texts):
     ]
 
 
+def test_wrapped_notices_are_found(texts):
+    import textwrap
+
+    labels = ["bsd", "gpl", "isc", "mit"]
+    longest = [max((n for at, n in license_blocks.NOTICES if at == label), key=len) for label in labels]
+    rows = ["\n".join(f" * {line}" for line in textwrap.wrap(" ".join(prose(16, 33)) + " " + n, 70)) for n in longest]
+    got = by_id(license_blocks.scan_licenses(texts(*rows)))
+    assert [(got[i].labels, got[i].score) for i in range(4)] == [(label, 1.0) for label in labels]
+
+
 def test_secrets_have_exact_places(texts):
     # the credentials are made up for this test
     text = "\U0001f600 token: short secret = 'abcdefgh12' " + "0f" * 16

@@ -168,6 +168,8 @@ def passages_of_pair(one: np.ndarray, other: np.ndarray, places: list[tuple[int,
     for i, j in places:
         if any(a <= i < a + n and i - a == j - b for a, b, n in walked):
             continue
+        if any(a <= i < b for a, b, _, _ in found) and any(c <= j < d for _, _, c, d in found):
+            continue  # text that repeats itself agrees at many shifts; one passage says so
         right = _walk(one, other, i, j, signs)
         left = _walk(one[::-1], other[::-1], len(back[0]) - 1 - i, len(back[1]) - 1 - j, back)
         left = [(len(one) - a - n, len(other) - b - n, n) for a, b, n in reversed(left)]

@@ -19,6 +19,7 @@ from marketlens.llm import (
     license_blocks,
     piece_codec,
     secret_spans,
+    sequence_packing,
     shared_passages,
     shingle_join,
     token_counts,
@@ -111,3 +112,12 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share with others."""
     return shared_passages.shared_passages(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048 tokens."""
+    documents = table(spark, folder, "documents")
+    pieces = sequence_packing.encode_pieces(documents, tokenizer_file("word_bpe_49k.json"), 2048)
+    return sequence_packing.pack(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048
+    )

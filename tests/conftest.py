@@ -1,4 +1,3 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -9,11 +8,7 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the marketplace test tables, from TEST_DATA_DIR."""
-    root = os.environ["TEST_DATA_DIR"]
-    return str(Path(root) / scale)
+from table_folders import data_dir
 
 
 @pytest.fixture(scope="session")

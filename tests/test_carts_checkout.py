@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import carts, checkout
 from marketlens.sources.tables import load
 from serial_models import allocate_serial, replay_carts
+from table_folders import data_dir
 
 
 def _addable(t):
@@ -15,8 +16,6 @@ def _addable(t):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_cart_replay_matches_serial(spark, scale):
-    from conftest import data_dir
-
     t = load(spark, data_dir(scale))
     got = {(r.cart_id, r.listing_id): r.quantity for r in carts.cart_replay(t).collect()}
     events = t.web_events.toPandas()

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from marketlens.operators import accounts, migration
 from marketlens.plans import quality
 from marketlens.sources import sinks

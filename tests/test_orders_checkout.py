@@ -4,7 +4,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from golden import at, event, frames, post
 from marketlens.operators import carts, checkout, reports
 from marketlens.sources.tables import load

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from marketlens.plans import access, carts, catalog, quality, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",

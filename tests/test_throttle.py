@@ -9,6 +9,7 @@ from marketlens.operators import throttle
 from marketlens.sources import schemas
 from marketlens.sources.tables import load
 from serial_models import throttle_serial
+from table_folders import data_dir
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -40,8 +41,6 @@ def _check_against_serial(spark, events_df):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_matches_serial_replay(spark, scale):
-    from conftest import data_dir
-
     _check_against_serial(spark, load(spark, data_dir(scale)).web_events)
 
 

@@ -8,13 +8,16 @@ Per key, in (ts, event_id) order, with state (count, last failure, lock):
 - otherwise 'failed': count 1 when there is no state or the last failure is
   over 900 s ago, else count + 1, locking until ts + 900 from 5 failures.
 
-The fold is sequential per key and independent across keys: attempts are
-partitioned by key, sorted, and folded in one streaming pass per partition.
+The fold is sequential, but what happened before a quiet gap or a success that
+no lock can have blocked does not matter afterwards. A key's history is cut
+there, and the stretches are folded in parallel, each in one streaming pass.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,57 +27,92 @@ WINDOW_S = 900
 MAX_FAILURES = 5
 DAY_S = 86_400
 
-_FOLD_SCHEMA = ("event_id long, outcome string, failed_attempts int, "
-                "last_s long, lock_s long")
+KEY = ("email", "ip_address")
+
+_FOLD_SCHEMA = ("event_id long, email string, ip_address string, ts timestamp, outcome string, "
+                "failed_attempts int, last_s long, lock_s long")
 
 
 def login_attempts(web_events: DataFrame) -> DataFrame:
-    """Login events once per event_id, keyed by (trimmed lower-case email, IP)."""
-    ev = web_events.filter(F.col("event_type") == "login").dropDuplicates(["event_id"])
+    """Login events, keyed by (trimmed lower-case email, IP); copies of an event stay."""
     email = F.lower(text.clean("email"))
-    return ev.select(
+    return web_events.filter(F.col("event_type") == "login").select(
         "event_id", "ts",
         email.alias("email"),
         "ip_address",
+        F.unix_seconds("ts").alias("ts_s"),
         ((F.coalesce(email, F.lit("")) == "")
          | ~F.coalesce(F.col("has_password"), F.lit(False))).alias("invalid"),
         F.coalesce(F.col("credentials_ok"), F.lit(False)).alias("ok"),
     )
 
 
+def with_stretches(attempts: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
+    """Attempts once per event_id, each with the ``stretch`` of its key's history it belongs to.
+
+    A stretch begins at a valid attempt that comes over ``window_s`` after the
+    valid one before it, or at a success without a failure in the ``window_s``
+    before it, which no lock can have blocked. Both are looked for within one
+    day of a key, so a busy key is spread over its days. The first stretch of a
+    day then continues the last one of an earlier day, which takes a row for
+    each key and day.
+    """
+    day_of_key = [*KEY, "day"]
+    order = Window.partitionBy(*day_of_key).orderBy("ts", "event_id")
+    before, so_far = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.unboundedPreceding, 0)
+    valid_s = F.when(~F.col("invalid"), F.col("ts_s"))
+    gap = valid_s - F.col("previous_s") > window_s
+    unblocked = F.col("ok") & (valid_s - F.coalesce("failure_s", F.col("day") * DAY_S) >= window_s)
+    marked = (
+        attempts.withColumn("day", F.floor(F.col("ts_s") / DAY_S))
+        .withColumn("earlier_id", F.lag("event_id").over(order))
+        .withColumn("previous_s", F.max(valid_s).over(before))
+        .withColumn("failure_s", F.max(F.when(~F.col("ok"), valid_s)).over(before))
+        .withColumn("start", F.max(F.when(gap | unblocked, F.col("ts_s"))).over(so_far))
+        .withColumn("headed", valid_s.isNotNull() | F.col("previous_s").isNotNull())
+        .filter(~F.col("earlier_id").eqNullSafe(F.col("event_id")))
+    )
+    days = marked.groupBy(*day_of_key).agg(
+        F.min(valid_s).alias("first_s"), F.max(valid_s).alias("last_s"), F.max("start").alias("last_start")
+    )
+    earlier = Window.partitionBy(*KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        days.withColumn("previous_s", F.max("last_s").over(earlier))
+        .withColumn("opening", F.when(F.col("previous_s").isNull() | (F.col("first_s") - F.col("previous_s") > window_s), F.col("first_s")))
+        .withColumn("carried", F.max(F.coalesce("last_start", "opening")).over(earlier))
+        .select(*(F.col(c).alias(f"of_{c}") for c in day_of_key), "opening", "carried")
+    )
+    same_day = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in day_of_key]
+    opening = F.when(F.col("headed"), F.coalesce("opening", "carried")).otherwise(F.col("carried"))
+    nothing_before = -F.col("day")  # only invalid attempts so far: there is no state to share
+    return marked.join(days, same_day).select(
+        *attempts.columns, F.coalesce("start", opening, nothing_before).alias("stretch")
+    )
+
+
 def _fold(max_failures: int, window_s: int):
-    """Fold over attempts sorted by (key, ts, event_id), one partition at a time.
+    """Fold over attempts sorted by (key, stretch, ts, event_id), one partition at a time.
 
-    The state of the current key is carried from one Arrow batch to the
-    next, so a key may span batches; memory stays at one batch.
+    The state of the current stretch is carried from one Arrow batch to the
+    next, so a stretch may span batches; memory stays at one batch.
     """
-    def fold(batches):
-        cur_key, count, last, lock = None, None, None, None
-        for b in batches:
-            n = len(b)
-            outcome = [None] * n
-            out_count = [None] * n
-            out_last = [None] * n
-            out_lock = [None] * n
-            emails = b["email"].tolist()
-            ips = b["ip_address"].tolist()
-            ts_all = b["ts_s"].tolist()
-            ok_all = b["ok"].tolist()
-            invalid_all = b["invalid"].tolist()
-            for i in range(n):
-                key = (emails[i], ips[i])
-                if key != cur_key:
-                    cur_key, count, last, lock = key, None, None, None
-                ts = ts_all[i]
-                if invalid_all[i]:
-                    outcome[i] = "invalid"
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, count, last, lock = None, None, None, None
+        for batch in batches:
+            rows = []
+            columns = ("email", "ip_address", "stretch", "ts_s", "ok", "invalid")
+            for email, ip, stretch, ts, ok, invalid in zip(*(batch.column(c).to_pylist() for c in columns)):
+                if (email, ip, stretch) != current:
+                    current, count, last, lock = (email, ip, stretch), None, None, None
+                if invalid:
+                    outcome = "invalid"
                 elif lock is not None and lock > ts:
-                    outcome[i] = "blocked"
-                elif ok_all[i]:
-                    outcome[i] = "success"
+                    outcome = "blocked"
+                elif ok:
+                    outcome = "success"
                     count, last, lock = None, None, None
                 else:
-                    outcome[i] = "failed"
+                    outcome = "failed"
                     if count is None or ts - last > window_s:
                         count, lock = 1, None
                     else:
@@ -82,14 +120,13 @@ def _fold(max_failures: int, window_s: int):
                         if count >= max_failures:
                             lock = ts + window_s
                     last = ts
-                out_count[i], out_last[i], out_lock[i] = count, last, lock
-            yield pd.DataFrame({
-                "event_id": b["event_id"].to_numpy(),
-                "outcome": outcome,
-                "failed_attempts": pd.array(out_count, dtype="Int32"),
-                "last_s": pd.array(out_last, dtype="Int64"),
-                "lock_s": pd.array(out_lock, dtype="Int64"),
-            })
+                rows.append((outcome, count, last, lock))
+            states = zip(*rows) if rows else [()] * 4
+            types = (pa.string(), pa.int32(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("event_id", *KEY, "ts")), *map(pa.array, states, types)],
+                names=["event_id", *KEY, "ts", "outcome", "failed_attempts", "last_s", "lock_s"],
+            )
     return fold
 
 
@@ -97,20 +134,14 @@ def login_outcomes(web_events: DataFrame, max_failures: int = MAX_FAILURES,
                    window_s: int = WINDOW_S) -> DataFrame:
     """Label every sign-in attempt with its outcome and the key's state after it.
 
-    Attempts are hash-partitioned by key and sorted within partitions, then
-    folded in one streaming pass per partition. Keys are (email, IP), so the
-    heavy shared gateway, which tries many emails, is spread over many keys
-    and tasks; one key's attempts stream through a single task, which the
-    order dependence of the fold requires.
+    Stretches of a key's history that do not depend on each other (see
+    ``with_stretches``) are spread over all tasks. One key attacked without a
+    pause, and without a success, is one stretch; it streams through one task.
     """
-    att = login_attempts(web_events).withColumn("ts_s", F.unix_seconds("ts"))
-    key = ["email", "ip_address"]
-    ordered = att.repartition(*key).sortWithinPartitions(*key, "ts_s", "event_id")
-    folded = ordered.select("event_id", "email", "ip_address", "ts_s", "ok", "invalid") \
-        .mapInPandas(_fold(max_failures, window_s), _FOLD_SCHEMA)
-    return folded.join(att.select("event_id", "email", "ip_address", "ts"), "event_id").select(
-        "event_id", "email", "ip_address", "ts", "outcome",
-        F.col("failed_attempts").cast("int").alias("failed_attempts"),
+    attempts = with_stretches(login_attempts(web_events), window_s)
+    ordered = attempts.repartition(*KEY, "stretch").sortWithinPartitions(*KEY, "stretch", "ts", "event_id")
+    return ordered.mapInArrow(_fold(max_failures, window_s), _FOLD_SCHEMA).select(
+        "event_id", "email", "ip_address", "ts", "outcome", "failed_attempts",
         F.timestamp_seconds("last_s").alias("last_attempt_at"),
         F.timestamp_seconds("lock_s").alias("locked_until"),
     )

@@ -1,6 +1,7 @@
 """Sign-in throttle against a serial replay, plus hand-worked lock cases."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +82,28 @@ def test_purge_recreates_row(spark):
     _check_against_serial(spark, ev)
     table = {r.email: r for r in throttle.login_attempts_table(throttle.login_outcomes(ev)).collect()}
     assert _secs(table["a@x.test"].created_at) - _secs(T0) == 2 * day + 5
+
+
+def _busy_key(seed, n, pause, share_ok):
+    """One key's attempts over several days (made up), some delivered twice, with ties and missing passwords."""
+    rng, s, rows = random.Random(seed), 80_000, []
+    for eid in range(n):
+        s += rng.choice(pause)
+        rows.append((seed * n + eid, s, f"busy{seed}@x.test", rng.random() > 0.1, rng.random() < share_ok))
+    return rows + rng.sample(rows, n // 20)
+
+
+def test_busy_keys_match_serial_replay(spark):
+    habits = [((0, 1, 60, 300), 0.3), ((0, 100, 899, 900, 901), 0.1), ((20, 40), 0.02), ((200, 3000, 90_000), 0.2),
+              ((0, 5), 0.6), ((1, 2), 0.8), ((450,), 0.2), ((300, 600), 0.3)]
+    rows = [row for seed, habit in enumerate(habits) for row in _busy_key(seed, 3000, *habit)]
+    _check_against_serial(spark, _events(spark, rows))
+
+
+def test_busy_key_is_folded_in_many_tasks(spark):
+    ev = _events(spark, _busy_key(3, 4000, (1, 30, 60, 1000), 0.3))
+    attempts = throttle.with_stretches(throttle.login_attempts(ev))
+    sizes = [r["count"] for r in attempts.groupBy("email", "ip_address", "stretch").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 100
+    spread = attempts.repartition(8, "email", "ip_address", "stretch").groupBy(F.spark_partition_id()).count()
+    assert spread.count() == 8

@@ -177,10 +177,13 @@ def _guard(errors: Column, *checks: tuple[Column, str]) -> Column:
     return out
 
 
-def save_users(t: Tables, existing_profiles: DataFrame | None = None) -> dict[str, DataFrame]:
+def save_users(t: Tables, existing_profiles: DataFrame | None = None,
+               one_per_email: bool = False) -> dict[str, DataFrame]:
     """Staff create or edit users; roles replaced, old hash kept on a blank password.
 
-    Sellers get a profile unless ``existing_profiles`` (user_id) has one.
+    Sellers get a profile unless ``existing_profiles`` (user_id) has one. With
+    ``one_per_email`` only the first valid creation for an email, ignoring
+    case, is accepted, so that the new users can be stored together.
     """
     v = rq.validate_user_edits(t)
     existing = t.users.select(F.col("id").alias("user_id")).withColumn("_exists", F.lit(True))
@@ -196,6 +199,14 @@ def save_users(t: Tables, existing_profiles: DataFrame | None = None) -> dict[st
         (F.col("editing") & ~access.manages_roles(slugs, perms, F.col("current_slugs")), CANNOT_MANAGE),
     )
     v = checkpointed(v.withColumn("errors", errors).withColumn("ok", F.size("errors") == 0))
+    if one_per_email:
+        creating = F.col("ok") & ~F.col("editing")
+        first = first_per(v.filter(creating).withColumn("_email", F.lower("email")), ["_email"])
+        v = v.join(first.select("request_id", F.lit(True).alias("_first")), "request_id", "left")
+        taken = creating & F.col("_first").isNull()
+        v = checkpointed(v.withColumns({
+            "errors": F.when(taken, F.array(F.lit(rq.EMAIL_TAKEN))).otherwise(F.col("errors")), "ok": F.col("ok") & ~taken,
+        }))
     creates = checkpointed(_with_new_ids(v.filter(F.col("ok") & ~F.col("editing")), t.users, "new_id"))
     updates = last_per(v.filter(F.col("ok") & F.col("editing")), ["user_id"])
     result = v.join(creates.select("request_id", "new_id"), "request_id", "left").select(

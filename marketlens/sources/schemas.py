@@ -35,6 +35,7 @@ DELIVERY = ("pickup", "courier")
 # Payment methods; 'stripe' is what card checkouts record, so it is allowed.
 PAYMENT_METHOD = ("eft", "cash_on_collection", "card_demo", "stripe")
 PAYMENT_STATUS = ("pending", "paid", "failed", "refunded")
+PAYOUT = ("bank_transfer", "cash", "mobile_wallet")
 ORDER_STATUS = ("processing", "ready_for_pickup", "out_for_delivery", "completed", "cancelled")
 
 
@@ -166,6 +167,54 @@ ORDER_ITEMS = TableSpec(
     money=("unit_price",),
 )
 
+SELLER_PROFILES = TableSpec(
+    "seller_profiles",
+    _schema(
+        ("user_id", LONG, False), ("display_name", STR, True), ("short_bio", STR, True),
+        ("collection_area", STR, True), ("preferred_payout_method", STR, False),
+        ("payout_reference", STR, True), ("rating_average", T.DecimalType(3, 2), False),
+        ("rating_count", INT, False), ("completed_sales_count", INT, False),
+        ("response_time_hours", INT, False), ("created_at", TS, False), ("updated_at", TS, False),
+    ),
+    key=("user_id",),
+    domains={"preferred_payout_method": PAYOUT},
+    max_length={"display_name": 120, "short_bio": 255, "collection_area": 120, "payout_reference": 120},
+)
+
+PAYMENTS = TableSpec(
+    "payments",
+    _schema(
+        ("id", LONG, False), ("order_id", LONG, False), ("amount", MONEY, False),
+        ("payment_method", STR, False), ("gateway_name", STR, True),
+        ("transaction_reference", STR, True), ("status", STR, False), ("paid_at", TS, True),
+        ("created_at", TS, False),
+    ),
+    domains={"payment_method": PAYMENT_METHOD, "status": PAYMENT_STATUS},
+    max_length={"gateway_name": 80, "transaction_reference": 80},
+    money=("amount",),
+)
+
+ORDER_STATUS_HISTORY = TableSpec(
+    "order_status_history",
+    _schema(
+        ("id", LONG, False), ("order_id", LONG, False), ("status", STR, False),
+        ("note", STR, True), ("changed_by_user_id", LONG, True), ("created_at", TS, False),
+    ),
+    domains={"status": ORDER_STATUS},
+    max_length={"note": 255},
+)
+
+LOGIN_ATTEMPTS = TableSpec(
+    "login_attempts",
+    _schema(
+        ("email", STR, False), ("ip_address", STR, False), ("failed_attempts", INT, False),
+        ("last_attempt_at", TS, False), ("locked_until", TS, True), ("created_at", TS, False),
+        ("updated_at", TS, False),
+    ),
+    key=("email", "ip_address"),
+    max_length={"email": 120, "ip_address": 45},
+)
+
 WEB_EVENTS = TableSpec(
     "web_events",
     _schema(
@@ -200,9 +249,11 @@ FORM_POSTS = TableSpec(
 # Tables with column rules, in dependency order (parents first).
 MARKETPLACE = (USERS, ROLES, PERMISSIONS, ROLE_PERMISSIONS, USER_ROLES, CATEGORIES,
                LISTINGS, SELLER_VERIFICATIONS, SHOP_ORDERS, ORDER_ITEMS)
+# Tables that only the jobs write.
+WRITTEN = (PAYMENTS, ORDER_STATUS_HISTORY, LOGIN_ATTEMPTS)
 # Raw logs read as they are.
 LOGS = (WEB_EVENTS, FORM_POSTS)
-ALL = {spec.name: spec for spec in MARKETPLACE + LOGS}
+ALL = {spec.name: spec for spec in (*MARKETPLACE, SELLER_PROFILES, *WRITTEN, *LOGS)}
 
 # Foreign keys: (child table, child column, parent table).
 FOREIGN_KEYS = (
@@ -244,4 +295,8 @@ DEFAULTS = {
     "seller_verifications": {"status": "pending"},
     "shop_orders": {"delivery_fee": "0.00", "service_fee": "0.00", "payment_status": "pending",
                     "order_status": "processing"},
+    "seller_profiles": {"preferred_payout_method": "bank_transfer", "rating_average": "0.00",
+                        "rating_count": 0, "completed_sales_count": 0, "response_time_hours": 24},
+    "payments": {"status": "pending"},
+    "login_attempts": {"failed_attempts": 0},
 }

@@ -1,7 +1,7 @@
 """Writing job outputs so readers see all of a run's tables or none.
 
 Parquet folders have no multi-table commit. A run writes every table into a
-fresh folder ``<root>/runs/<run_id>/<table>`` and, only after all of them are
+fresh folder under ``<root>/runs/<run_id>`` and, only after all of them are
 written, appends one commit record to ``<root>/_commits``. Readers resolve
 the newest committed run, so a run that dies half way is never visible and
 an earlier snapshot stays readable while a new one is written. Nothing is
@@ -13,16 +13,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.session import checkpoint_dir
+from marketlens.sources import schemas
 
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
     T.StructField("tables", T.ArrayType(T.StringType(), False), False),
+    T.StructField("folders", T.ArrayType(T.StringType(), False), True),
 ])
 
 
@@ -31,11 +33,18 @@ def new_run_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def read_typed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A written table, read with its declared schema if it has one."""
+    reader = spark.read.schema(schemas.ALL[name].schema) if name in schemas.ALL else spark.read
+    return reader.parquet(path)
+
+
 class Run:
     """One run folder under ``root``: write tables one by one, then commit.
 
     Later tables of a run may be derived from tables already written (read
-    them back with ``read``), which cuts lineage without a checkpoint.
+    them back with ``read``), which cuts lineage without a checkpoint. A table
+    may be written again, e.g. by a later job of the run; the last version counts.
     Nothing is visible to ``read_published`` until ``commit``.
     """
 
@@ -45,9 +54,11 @@ class Run:
         self.run_id = new_run_id()
         self.base = f"{self.root}/runs/{self.run_id}"
         self.paths: dict[str, str] = {}
+        self.versions: dict[str, int] = {}
 
     def write(self, name: str, frame: DataFrame, partition_by: list[str] | None = None) -> str:
-        path = f"{self.base}/{name}"
+        self.versions[name] = version = self.versions.get(name, 0) + 1
+        path = f"{self.base}/{name}" if version == 1 else f"{self.base}/{name}-{version}"
         writer = frame.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -56,11 +67,13 @@ class Run:
         return path
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.paths[name])
+        """The last version of a table, with its declared schema if it has one."""
+        return read_typed(self.spark, self.paths[name], name)
 
     def commit(self) -> dict[str, str]:
         record = self.spark.createDataFrame(
-            [(self.run_id, dt.datetime.now(dt.timezone.utc), list(self.paths))], _COMMIT_SCHEMA
+            [(self.run_id, dt.datetime.now(dt.timezone.utc), list(self.paths),
+              [path.rsplit("/", 1)[1] for path in self.paths.values()])], _COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         return dict(self.paths)
@@ -87,17 +100,22 @@ def publish(
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Id of the newest committed run under ``root``, or None."""
-    commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/_commits")
-    row = commits.agg(F.max("run_id").alias("run_id")).first()
+    row = _latest_commit(spark, root)
     return row["run_id"] if row else None
 
 
+def _latest_commit(spark: SparkSession, root: str) -> Row | None:
+    commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/_commits")
+    return commits.orderBy(F.desc("run_id")).first()
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` of the newest committed run under ``root``."""
-    run_id = latest_run(spark, root)
-    if run_id is None:
+    commit = _latest_commit(spark, root)
+    if commit is None:
         raise FileNotFoundError(f"no committed run under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/runs/{run_id}/{name}")
+    folders = dict(zip(commit["tables"], commit["folders"] or commit["tables"]))
+    return spark.read.parquet(f"{root.rstrip('/')}/runs/{commit['run_id']}/{folders[name]}")
 
 
 def job_root(spark: SparkSession, job: str) -> str:

@@ -123,7 +123,7 @@ def upsert_permissions(permissions: DataFrame, slugs=STANDARD_PERMISSIONS,
 
 
 def staff_accounts(users: DataFrame, accounts=STAFF_ACCOUNTS, as_of: dt.datetime = AS_OF):
-    """(result, new user rows): each account's existing or newly assigned id."""
+    """(result, new user rows): each account's position in the list and its existing or newly assigned id."""
     spark = users.sparkSession
     params = _with_order(spark, accounts, "email string, full_name string").withColumn("_k", F.lower("email"))
     owners = users.select(F.lower("email").alias("_k"), F.col("id").alias("_existing")) \
@@ -134,7 +134,7 @@ def staff_accounts(users: DataFrame, accounts=STAFF_ACCOUNTS, as_of: dt.datetime
         "pos", "email",
         F.col("_existing").isNull().alias("inserted"),
         F.coalesce("_existing", "_new").alias("user_id"),
-    ).orderBy("pos").drop("pos")
+    )
     ts = F.lit(as_of).cast("timestamp")
     rows = new.select(
         "id", "full_name", "email", F.lit("").alias("phone"), F.lit("").alias("township"),

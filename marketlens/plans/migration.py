@@ -15,11 +15,14 @@ def upsert_catalog(spark: SparkSession, source: str) -> DataFrame:
 
 
 def insert_missing_users(spark: SparkSession, source: str, out_root: str | None = None) -> DataFrame:
-    """Append the standard staff accounts whose email is free; publish the users table."""
+    """Append the standard staff accounts whose email is free; publish the users table.
+
+    The accounts are returned in their listed order.
+    """
     result, users = migration.insert_missing_users(load(spark, source).users)
     root = out_root or sinks.job_root(spark, "insert_missing_users")
     paths = sinks.publish(spark, root, {"result": result, "users": users})
-    return spark.read.parquet(paths["result"])
+    return spark.read.parquet(paths["result"]).orderBy("pos").drop("pos")
 
 
 def grant_permissions(spark: SparkSession, source: str) -> DataFrame:

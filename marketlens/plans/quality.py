@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +53,9 @@ def ingest_tables(spark: SparkSession, source: str, out_root: str | None = None)
     report rows read, kept and quarantined per table."""
     run = sinks.Run(spark, out_root or sinks.job_root(spark, "ingest_tables"))
     report = None
-    for spec in schemas.MARKETPLACE + schemas.LOGS:
+    for spec in (*schemas.MARKETPLACE, schemas.SELLER_PROFILES, *schemas.LOGS):
         df = scan_table(spark, source, spec.name)
-        if spec in schemas.MARKETPLACE:
+        if spec not in schemas.LOGS:
             flagged = quality.with_reasons(df, spec)
         else:
             # raw logs have no column rules beyond their declared types
@@ -64,13 +66,9 @@ def ingest_tables(spark: SparkSession, source: str, out_root: str | None = None)
             kept = kept.withColumn("order_month", F.date_format("created_at", "yyyy-MM"))
         run.write(spec.name, kept, PARTITIONS.get(spec.name))
         run.write(spec.name + "_quarantine", flagged.filter(bad))
-        part = run.read(spec.name).agg(F.count(F.lit(1)).alias("rows_kept")).crossJoin(
-            run.read(spec.name + "_quarantine").agg(F.count(F.lit(1)).alias("rows_quarantined"))
-        ).select(
-            F.lit(spec.name).alias("table_name"),
-            (F.col("rows_kept") + F.col("rows_quarantined")).cast("bigint").alias("rows_read"),
-            F.col("rows_kept").cast("bigint"), F.col("rows_quarantined").cast("bigint"),
-        )
+        sides = {"rows_read": df, "rows_kept": run.read(spec.name), "rows_quarantined": run.read(spec.name + "_quarantine")}
+        counts = [rows.agg(F.count(F.lit(1)).alias(name)) for name, rows in sides.items()]
+        part = reduce(DataFrame.crossJoin, counts).select(F.lit(spec.name).alias("table_name"), *sides)
         report = part if report is None else report.unionByName(part)
     run.write("report", report)
     return spark.read.parquet(run.commit()["report"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from table_folders import data_dir
 from marketlens.operators import accounts, migration
+from marketlens.plans import migration as migration_jobs
 from marketlens.plans import quality
 from marketlens.sources import sinks
 from marketlens.sources.tables import Tables, load
@@ -22,6 +23,8 @@ def test_ingest_counts_add_up_and_rerun_is_identical(spark):
     second = _rows(quality.ingest_tables(spark, src, f"{root}/b"))
     assert first == second
     assert all(read == kept + bad for _, read, kept, bad in first)
+    read = {name: rows for name, rows, _, _ in first}
+    assert read["seller_profiles"] == spark.read.parquet(f"{src}/seller_profiles.parquet").count()
     listings = sinks.read_published(spark, f"{root}/a", "listings")
     assert "status" in listings.columns
     assert listings.count() == load(spark, src).listings.count()
@@ -51,3 +54,10 @@ def test_sign_up_rerun_creates_nobody(spark):
     assert again["result"].filter(F.col("outcome") == "created").count() == 0
     ids = out["users"].select("id")
     assert ids.count() == ids.distinct().count()
+
+
+def test_staff_accounts_come_in_their_listed_order(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = migration_jobs.insert_missing_users(spark, data_dir("sf0.001"), root).collect()
+    assert [r.email for r in rows] == [email for email, _ in migration.STAFF_ACCOUNTS]
+    assert [r.user_id - rows[0].user_id for r in rows] == [0, 1, 2]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import throttle
+from marketlens.operators import risk, throttle
 from marketlens.sources import sinks
 from marketlens.sources.tables import load
 
@@ -48,6 +48,12 @@ def purge_login_attempts(spark: SparkSession, source: str) -> DataFrame:
     return kept.select(*STATE_COLUMNS)
 
 
+def accounts_at_risk(spark: SparkSession, source: str) -> DataFrame:
+    """Successful sign-ins from an address that had just failed to sign in to other accounts."""
+    t = load(spark, source)
+    return risk.accounts_at_risk(sinks.checkpointed(throttle.login_outcomes(t.web_events)), t.users)
+
+
 def sign_in_eligibility(spark: SparkSession, source: str) -> DataFrame:
     t = load(spark, source)
     return throttle.sign_in_eligibility(t.web_events, t.users)

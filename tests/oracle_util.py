@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("users", "roles", "permissions", "role_permissions", "user_roles", "categories",
-          "listings", "seller_verifications", "shop_orders", "order_items", "web_events", "form_posts")
+          "seller_profiles", "listings", "seller_verifications", "shop_orders", "order_items", "web_events", "form_posts")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

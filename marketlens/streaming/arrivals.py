@@ -12,12 +12,11 @@ Each micro-batch (``foreachBatch``):
 2. computes each event's prefix maximum of ts in arrival order without
    moving the batch into one partition (range partitions, per-partition
    running maxima, and a tiny table of partition offsets);
-3. drops event ids already kept by earlier epochs (an anti-join pruned to
+3. drops event ids that earlier epochs kept or set aside (an anti-join with
    the batch's event days) and repeats within the batch;
-4. writes kept and late events to ``epoch=N`` folders and then a commit
-   record. A replayed epoch that is already committed is skipped, and a
-   folder an earlier attempt finished is not written again, so a restart
-   never duplicates output.
+4. writes kept and late events and then a commit record (see ``commits``). A
+   replayed epoch that is already committed is skipped, and what an attempt
+   left that did not finish is never read, so a restart loses and repeats nothing.
 """
 
 from __future__ import annotations
@@ -28,13 +27,12 @@ from pyspark.sql import types as T
 
 from marketlens.sources import schemas
 from marketlens.sources.sinks import checkpointed
+from marketlens.streaming.commits import Attempt, commits, is_committed, only_committed, read_committed
 
 DAY_MS = 86_400_000
 
-_EPOCH_SCHEMA = T.StructType([
-    T.StructField("epoch", T.LongType(), False),
-    T.StructField("high_water", T.TimestampType(), True),
-])
+#: Kept and late events as written, by day.
+DATED = T.StructType([*schemas.WEB_EVENTS.schema.fields, T.StructField("event_date", T.DateType(), True)])
 
 
 def read_event_stream(spark: SparkSession, events_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
@@ -49,36 +47,6 @@ def read_event_stream(spark: SparkSession, events_dir: str, max_files_per_trigge
     )
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None):
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        df = reader.parquet(path)
-        df.schema  # resolve the folder now
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt already committed it.
-
-    Spark commits a folder write as a whole, so a readable folder means the
-    earlier attempt finished; a replayed epoch then writes nothing twice.
-    """
-    if _read_or_none(df.sparkSession, path) is not None:
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def committed_epochs(spark: SparkSession, root: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{root}/_epochs", _EPOCH_SCHEMA)
-
-
 def prefix_max_before(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
     """``name`` = max of ``value`` over rows strictly before each row in ``order``.
 
@@ -106,10 +74,9 @@ def prefix_max_before(df: DataFrame, order: list[str], value: str, name: str) ->
 def split_epoch(spark: SparkSession, batch: DataFrame, epoch: int, root: str,
                 delay_ms: int = 3 * DAY_MS, event_filter=None) -> None:
     """Handle one micro-batch: write kept and late events of ``epoch`` under ``root``."""
-    done = committed_epochs(spark, root)
-    if done is not None and done.filter(F.col("epoch") == epoch).limit(1).count() > 0:
+    if is_committed(spark, root, epoch):
         return
-    high = None if done is None else done.agg(F.max("high_water")).first()[0]
+    high = commits(spark, root).agg(F.max("high_water")).first()[0]
     # the high-water mark runs over every event read, whatever its type
     events = batch.dropDuplicates(["event_id"])
     ordered = prefix_max_before(events, ["received_at", "event_id"], "ts", "_seen_before")
@@ -124,21 +91,18 @@ def split_epoch(spark: SparkSession, batch: DataFrame, epoch: int, root: str,
     new_high = cached.agg(F.max("ts")).first()[0]
     if event_filter is not None:
         marked = marked.filter(event_filter)
-    kept = marked.filter(~F.col("late"))
-    previous = _read_or_none(spark, f"{root}/kept")
-    if previous is not None:
-        days = kept.select("event_date").distinct()
-        earlier = previous.join(F.broadcast(days), "event_date", "left_semi").select("event_id")
-        kept = kept.join(earlier, "event_id", "left_anti")
-    cols = list(schemas.WEB_EVENTS.columns) + ["event_date"]
+    days = marked.select("event_date").distinct()
+    for table in ("kept", "late"):
+        earlier = read_committed(spark, root, table, DATED).join(days, "event_date", "left_semi")
+        marked = marked.join(earlier.select("event_id"), "event_id", "left_anti")
+    attempt = Attempt(spark, root, epoch)
     # One file per epoch: the second stage reads whole epochs in order, so
     # no kept event ever reaches it behind its watermark.
-    write_once(kept.select(*cols).coalesce(1), f"{root}/kept/epoch={epoch}")
-    write_once(marked.filter("late").select(*cols), f"{root}/late/epoch={epoch}")
+    attempt.write("kept", marked.filter(~F.col("late")).select(*DATED.names).coalesce(1))
+    attempt.write("late", marked.filter("late").select(*DATED.names))
     if high is not None and (new_high is None or new_high < high):
         new_high = high
-    spark.createDataFrame([(epoch, new_high)], _EPOCH_SCHEMA).coalesce(1) \
-        .write.mode("append").parquet(f"{root}/_epochs")
+    attempt.commit(new_high)
     cached.unpersist()
 
 
@@ -167,12 +131,25 @@ def kept_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 16)
     the delay, so no kept event is ever behind the second stage's watermark,
     however many epochs a micro-batch takes.
     """
-    schema = T.StructType(list(schemas.WEB_EVENTS.schema.fields) + [
-        T.StructField("event_date", T.DateType(), True),
-        T.StructField("epoch", T.IntegerType(), True),
-    ])
-    return (
+    schema = T.StructType([*DATED.fields, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
+    events = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(f"{root}/kept")
     )
+    return only_committed(events, root)
+
+
+def late_counts(spark: SparkSession, root: str, streams: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Late and kept events of each stream (its name and event types) after a run of the first stage.
+
+    Counts come from committed micro-batches, so a restart counts nothing twice.
+    """
+    names = spark.createDataFrame([(s, t) for s, types in streams.items() for t in types], "stream string, event_type string")
+    found = [
+        read_committed(spark, root, table, DATED).select("event_type", F.lit(late).alias("late"))
+        for table, late in (("kept", False), ("late", True))
+    ]
+    return names.join(found[0].unionByName(found[1]), "event_type", "left").groupBy("stream").agg(
+        F.count_if("late").alias("late_events"), F.count_if(~F.col("late")).alias("kept_events")
+    )

@@ -18,9 +18,11 @@ import json
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketlens.streaming import arrivals
+from marketlens.streaming.commits import Attempt, is_committed, read_committed
 
 OUT_SCHEMA = "cart_id long, listing_id long, quantity int"
 STATE_SCHEMA = "lines string, pending string, done_ts long, done_id long"
@@ -100,7 +102,13 @@ def cart_events_stream(kept: DataFrame, addable: DataFrame) -> DataFrame:
 
 
 def upsert_carts(batch: DataFrame, epoch: int, root: str) -> None:
-    arrivals.write_once(batch.withColumn("epoch", F.lit(epoch)), f"{root}/carts/epoch={epoch}")
+    """Write the carts that changed in one micro-batch, unless it is committed."""
+    root = f"{root}/cart_table"
+    if is_committed(batch.sparkSession, root, epoch):
+        return
+    attempt = Attempt(batch.sparkSession, root, epoch)
+    attempt.write("carts", batch)
+    attempt.commit()
 
 
 def cart_stream(spark: SparkSession, events_dir: str, root: str, addable: DataFrame,
@@ -132,9 +140,7 @@ def cart_stream(spark: SparkSession, events_dir: str, root: str, addable: DataFr
 
 def cart_table(spark: SparkSession, root: str) -> DataFrame:
     """Latest contents of every cart: rows of its most recent epoch, emptied carts left out."""
-    df = arrivals._read_or_none(spark, f"{root}/carts")
-    if df is None:
-        return spark.createDataFrame([], OUT_SCHEMA)
+    df = read_committed(spark, f"{root}/cart_table", "carts", T.StructType.fromDDL(OUT_SCHEMA))
     latest = df.withColumn("_last", F.max("epoch").over(Window.partitionBy("cart_id")))
     return latest.filter((F.col("epoch") == F.col("_last")) & F.col("listing_id").isNotNull()).select(
         "cart_id", "listing_id", "quantity"

@@ -12,29 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.sources import schemas
-from marketlens.streaming.arrivals import _read_or_none, read_event_stream, write_once
+from marketlens.streaming.arrivals import DATED, read_event_stream
+from marketlens.streaming.commits import Attempt, is_committed, read_committed
 
 EVENT_TYPES = ("cart_add", "cart_set", "cart_clear", "login")
 
 
 def land_epoch(batch: DataFrame, epoch: int, root: str) -> None:
-    """Write one micro-batch: new event ids by day, and quarantined rows."""
+    """Write one micro-batch, unless it is committed: new event ids by day, and quarantined rows."""
     spark = batch.sparkSession
+    if is_committed(spark, root, epoch):
+        return
     good = F.col("event_type").isin(*EVENT_TYPES) & F.col("ts").isNotNull()
-    cols = list(schemas.WEB_EVENTS.columns)
     batch = batch.persist()
     events = batch.filter(good).dropDuplicates(["event_id"]).withColumn("event_date", F.to_date("ts"))
-    previous = _read_or_none(spark, f"{root}/events")
-    if previous is not None:
-        days = events.select("event_date").distinct()
-        earlier = previous.join(F.broadcast(days), "event_date", "left_semi").select("event_id")
-        events = events.join(earlier, "event_id", "left_anti")
+    days = events.select("event_date").distinct()
+    earlier = read_committed(spark, root, "events", DATED).join(F.broadcast(days), "event_date", "left_semi")
+    events = events.join(earlier.select("event_id"), "event_id", "left_anti")
+    attempt = Attempt(spark, root, epoch)
     # one file per event day and epoch, not one per task and day
-    write_once(events.select(*cols, "event_date").withColumn("epoch", F.lit(epoch))
-               .repartition("event_date"),
-               f"{root}/events/epoch={epoch}", partition_by=["event_date"])
-    write_once(batch.filter(~good | F.col("event_type").isNull()).dropDuplicates(["event_id"]),
-               f"{root}/quarantine/epoch={epoch}")
+    attempt.write("events", events.select(*DATED.names).repartition("event_date"), ("event_date",))
+    attempt.write("quarantine", batch.filter(~good | F.col("event_type").isNull()).dropDuplicates(["event_id"]))
+    attempt.commit()
     batch.unpersist()
 
 
@@ -56,8 +55,4 @@ def event_log_ingest_stream(spark: SparkSession, events_dir: str, root: str,
 
 def landed_table(spark: SparkSession, root: str) -> DataFrame:
     """The landed events: one row per distinct event id, with event_date."""
-    df = _read_or_none(spark, f"{root}/events")
-    if df is None:
-        return spark.createDataFrame([], schemas.WEB_EVENTS.schema).withColumn(
-            "event_date", F.to_date("ts"))
-    return df.select(*schemas.WEB_EVENTS.columns, "event_date")
+    return read_committed(spark, root, "events", DATED).drop("epoch")

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from marketlens.functions import text
 from marketlens.operators.throttle import MAX_FAILURES, WINDOW_S
 from marketlens.streaming import arrivals
+from marketlens.streaming.commits import read_committed
 
 OUT_SCHEMA = ("event_id long, email string, ip_address string, ts_ms long, outcome string, "
               "failed_attempts int, last_ms long, lock_ms long")
@@ -135,5 +136,4 @@ def outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_events(spark: SparkSession, root: str) -> DataFrame:
-    df = arrivals._read_or_none(spark, f"{root}/late")
-    return df
+    return read_committed(spark, root, "late", arrivals.DATED).drop("epoch")

@@ -9,11 +9,13 @@ large.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import text
-from marketlens.sources.tables import Tables
+from marketlens.sources.tables import Tables, only
 
 ROLE_ORDER = ("admin_area_access", "sort_order", "name", "id")
 
@@ -36,13 +38,13 @@ def holdings(t: Tables) -> DataFrame:
     return t.user_roles.select("user_id", "role_id").distinct().join(roles, "role_id")
 
 
-def user_role_rows(t: Tables) -> DataFrame:
-    """One row per holding of an existing role, in role catalogue order per user."""
+def user_role_rows(t: Tables, user_ids: Iterable[int] | None = None) -> DataFrame:
+    """One row per holding of an existing role, in role catalogue order per user; all users or some."""
     roles = t.roles.select(
         F.col("id").alias("role_id"), "name", "slug", "admin_area_access", "sort_order"
     )
     return (
-        t.user_roles.dropDuplicates(["user_id", "role_id"])
+        only(t.user_roles, "user_id", user_ids).dropDuplicates(["user_id", "role_id"])
         .join(roles, "role_id")
         .select("user_id", "role_id", "name", "slug", "admin_area_access", "sort_order",
                 "assigned_by_user_id", "assigned_at")
@@ -60,8 +62,8 @@ def _role_grants(t: Tables) -> DataFrame:
     )
 
 
-def effective_permissions(t: Tables) -> DataFrame:
-    """Distinct (user_id, permission slug) over the roles each user holds.
+def effective_permissions(t: Tables, user_ids: Iterable[int] | None = None) -> DataFrame:
+    """Distinct (user_id, permission slug) over the roles each user holds; all users or some.
 
     Counts user_roles rows for any user id, existing or not, and grants of
     any role id listed in role_permissions.
@@ -71,7 +73,7 @@ def effective_permissions(t: Tables) -> DataFrame:
     )
     grants = t.role_permissions.join(perms, "permission_id").select("role_id", "permission_slug")
     return (
-        t.user_roles.select("user_id", "role_id")
+        only(t.user_roles, "user_id", user_ids).select("user_id", "role_id")
         .join(grants, "role_id")
         .select("user_id", "permission_slug")
         .distinct()
@@ -178,27 +180,26 @@ def manages_roles(actor_slugs: F.Column, actor_perms: F.Column, slugs: F.Column)
     )
 
 
-def manageable_users(t: Tables) -> DataFrame:
-    """``can_edit`` and ``can_delete`` for every (staff actor, user) pair.
+def manageable_users(t: Tables, actor_ids: Iterable[int] | None = None) -> DataFrame:
+    """``can_edit`` and ``can_delete`` for every (staff actor, user) pair, of all actors or some.
 
-    The result is by definition every actor (user with admin.access) against
-    every user.
+    The rule looks at nothing but the roles of both, so it is decided once for each
+    pair of role sets that occur; users then find their set's decisions.
     """
-    prof = access_profiles(t)
-    actors = prof.filter("is_admin").select(
-        F.col("user_id").alias("actor_id"),
-        F.col("role_slugs").alias("a_slugs"),
-        F.col("permission_slugs").alias("a_perms"),
+    staff = t.replace(users=only(t.users, "id", actor_ids), user_roles=only(t.user_roles, "user_id", actor_ids))
+    actors = access_profiles(staff).filter("is_admin").select(
+        F.col("user_id").alias("actor_id"), F.struct("role_slugs", "permission_slugs").alias("rights")
     )
-    users = prof.select("user_id", F.col("role_slugs").alias("u_slugs"))
-    pairs = users.crossJoin(actors)
-    ok = manages_roles(F.col("a_slugs"), F.col("a_perms"), F.col("u_slugs"))
-    return pairs.select(
-        "actor_id",
-        "user_id",
-        (ok & F.array_contains("a_perms", "users.edit")).alias("can_edit"),
-        (ok & F.array_contains("a_perms", "users.delete")
-         & (F.col("actor_id") != F.col("user_id"))).alias("can_delete"),
+    users = access_profiles(t).select("user_id", "role_slugs")
+    sets = users.select("role_slugs").distinct().crossJoin(actors.select("rights").distinct())
+    perms = F.col("rights.permission_slugs")
+    manages = manages_roles(F.col("rights.role_slugs"), perms, F.col("role_slugs"))
+    decided = sets.select(
+        "role_slugs", "rights", (manages & F.array_contains(perms, "users.edit")).alias("can_edit"),
+        (manages & F.array_contains(perms, "users.delete")).alias("_delete"),
+    )
+    return users.join(decided.join(actors, "rights"), "role_slugs").select(
+        "actor_id", "user_id", "can_edit", (F.col("_delete") & (F.col("actor_id") != F.col("user_id"))).alias("can_delete")
     )
 
 

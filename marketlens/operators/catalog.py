@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import text
-from marketlens.sources.tables import Tables
+from marketlens.sources.tables import Tables, only
 
 
 def newest_first():
@@ -82,9 +84,9 @@ def catalog_search(t: Tables, search: str = "", category: str = "") -> DataFrame
     ).orderBy(*newest_first())
 
 
-def listing_detail(t: Tables) -> DataFrame:
-    """Product page data for every active listing; other statuses give no row."""
-    return active_listings(t).select(
+def listing_detail(t: Tables, ids: Iterable[int] | None = None) -> DataFrame:
+    """Product page data for every active listing, or those of ``ids``; other statuses give no row."""
+    return active_listings(t.replace(listings=only(t.listings, "id", ids))).select(
         "id", "user_id", "category_id", "title", "description", "price",
         "stock_quantity", "item_condition", "image_url", "delivery_available",
         "pickup_available", "pickup_township", "created_at", "category_name",
@@ -181,9 +183,9 @@ def moderation_queue(t: Tables, status: str = "") -> DataFrame:
     ).orderBy(*newest_first())
 
 
-def seller_listings(t: Tables) -> DataFrame:
-    """Every seller's listings of all statuses with category name, newest first per seller."""
-    df = t.listings.join(_categories(t), F.col("category_id") == F.col("_category_id"))
+def seller_listings(t: Tables, seller_ids: Iterable[int] | None = None) -> DataFrame:
+    """Listings of all sellers or some, whatever the status, with category name, newest first per seller."""
+    df = only(t.listings, "user_id", seller_ids).join(_categories(t), F.col("category_id") == F.col("_category_id"))
     return df.select(
         "user_id", "id", "title", "price", "stock_quantity", "status", "created_at",
         "category_name",

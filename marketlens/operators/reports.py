@@ -7,11 +7,13 @@ key first and join the result, so no parent row fans out.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import text
-from marketlens.sources.tables import Tables
+from marketlens.sources.tables import Tables, only
 
 
 def newest_first():
@@ -53,9 +55,9 @@ def item_counts(t: Tables) -> DataFrame:
     )
 
 
-def buyer_orders(t: Tables) -> DataFrame:
-    """Every order with its item line count (0 if none), newest first per buyer."""
-    orders = t.shop_orders.select(
+def buyer_orders(t: Tables, buyer_ids: Iterable[int] | None = None) -> DataFrame:
+    """Orders of all buyers or some with their item line count (0 if none), newest first per buyer."""
+    orders = only(t.shop_orders, "buyer_id", buyer_ids).select(
         "id", "buyer_id", "order_reference", "subtotal", "delivery_fee", "total_amount",
         "delivery_method", "payment_method", "payment_status", "order_status", "created_at",
     )
@@ -101,16 +103,16 @@ def order_report(t: Tables) -> DataFrame:
     )
 
 
-def seller_sales(t: Tables) -> DataFrame:
-    """Per user: listings owned, distinct orders sold in and sales total; zeros if none."""
-    listings = t.listings.groupBy(F.col("user_id").alias("seller_id")).agg(
+def seller_sales(t: Tables, seller_ids: Iterable[int] | None = None) -> DataFrame:
+    """Per user, or for some: listings owned, distinct orders sold in and sales total; zeros if none."""
+    listings = only(t.listings, "user_id", seller_ids).groupBy(F.col("user_id").alias("seller_id")).agg(
         F.count(F.lit(1)).alias("listings_count")
     )
-    sales = t.order_items.groupBy("seller_id").agg(
+    sales = only(t.order_items, "seller_id", seller_ids).groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("orders_count"),
         F.sum(F.col("quantity") * F.col("unit_price")).alias("sales_total"),
     )
-    users = t.users.select(F.col("id").alias("seller_id"))
+    users = only(t.users, "id", seller_ids).select(F.col("id").alias("seller_id"))
     return users.join(listings, "seller_id", "left").join(sales, "seller_id", "left").select(
         "seller_id",
         F.coalesce("listings_count", F.lit(0)).cast("bigint").alias("listings_count"),

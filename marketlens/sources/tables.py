@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(table_path(source, name))
 
 
+def only(rows: DataFrame, column: str, ids: Iterable[int] | None) -> DataFrame:
+    """Rows whose ``column`` is one of ``ids``, or all; the filter reaches the scan."""
+    return rows if ids is None else rows.filter(F.col(column).isin(*ids))
+
+
 class Tables:
     """Lazy bundle of the marketplace tables of one source folder.
 

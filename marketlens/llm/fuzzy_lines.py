@@ -148,10 +148,12 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     A document whose every line with a word repeats earlier ones goes entirely.
     Documents that had no such line to begin with, and null texts, stay.
     """
-    repeated = checkpointed(repeated_lines(docs)).toDF("_repeated_doc", "_repeated_lines")
+    unused = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name
+    doc, numbers = f"{unused}doc", f"{unused}lines"
+    repeated = checkpointed(repeated_lines(docs)).toDF(doc, numbers)
     lines = F.filter(
-        F.split("text", "\n"), lambda line, i: ~F.array_contains(F.coalesce("_repeated_lines", F.array().cast("array<bigint>")), i.cast("bigint"))
+        F.split("text", "\n"), lambda line, i: ~F.array_contains(F.coalesce(numbers, F.array().cast("array<bigint>")), i.cast("bigint"))
     )
-    left = F.when(F.col("_repeated_doc").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    out = docs.join(sent_if_small(repeated), docs["doc_id"] == F.col("_repeated_doc"), "left").withColumn("text", left)
-    return out.where(F.col("_repeated_doc").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    left = F.when(F.col(doc).isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
+    out = docs.join(sent_if_small(repeated), docs["doc_id"] == F.col(doc), "left").withColumn("text", left)
+    return out.where(F.col(doc).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)

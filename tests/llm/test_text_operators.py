@@ -183,3 +183,11 @@ def test_sketches_never_overstate_how_sets_differ():
             assert shingle_join.least_difference(shingle_join.sketch(one), shingle_join.sketch(other)) <= differ
     crowded = np.arange(1000, dtype=np.uint64)  # all in one cell, more than it can count
     assert shingle_join.least_difference(shingle_join.sketch(crowded), shingle_join.sketch(crowded[:990])) <= 10
+
+
+def test_line_deduplication_leaves_columns_of_any_name(spark):
+    line = " ".join(prose(11, 12))
+    rows = [(1, line, 5, "a"), (2, f"{line}\nother words here", 6, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _repeated_doc long, _doc string")
+    got = sorted(map(tuple, fuzzy_lines.without_repeated_lines(docs).collect()))
+    assert got == [(1, line, 5, "a"), (2, "other words here", 6, "b")]

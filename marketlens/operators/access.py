@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import text
@@ -246,14 +246,13 @@ def user_directory(t: Tables, search: str = "", role: str = "", status: str = ""
 
 
 def recent_users(t: Tables, k: int = 5) -> DataFrame:
-    """The k newest users with their role names; the top k is taken before the role join."""
-    from pyspark.sql import Window
-
+    """The k newest users with their role names; only the roles of those k are grouped."""
     order = (F.col("created_at").desc(), F.col("id").desc())
     top = t.users.select("id", "full_name", "email", "account_status", "created_at") \
         .orderBy(*order).limit(k)
     top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    roles = _directory_roles(t).withColumnRenamed("user_id", "id")
+    of_top = t.user_roles.join(F.broadcast(top.select(F.col("id").alias("user_id"))), "user_id", "left_semi")
+    roles = _directory_roles(t.replace(user_roles=of_top)).withColumnRenamed("user_id", "id")
     return top.join(roles, "id", "left").select(
         "rank", "id", "full_name", "email", "account_status", "created_at", "role_names"
     ).orderBy("rank")

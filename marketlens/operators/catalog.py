@@ -138,8 +138,11 @@ def category_list(t: Tables) -> DataFrame:
 
 
 def listing_feed(t: Tables, length: int = 110) -> DataFrame:
-    """Publishable feed of every active listing with display text."""
-    return catalog_search(t).select(
+    """Publishable feed of every active listing with display text, newest first.
+
+    Descriptions are cut before the sort, so whole ones are never shuffled.
+    """
+    return active_listings(t).select(
         "id",
         "title",
         text.excerpt("description", length).alias("excerpt"),
@@ -149,7 +152,7 @@ def listing_feed(t: Tables, length: int = 110) -> DataFrame:
         text.sentence_label("item_condition").alias("condition_label"),
         "category_name",
         "created_at",
-    )
+    ).orderBy(*newest_first())
 
 
 def marketplace_snapshot(t: Tables) -> DataFrame:

@@ -55,8 +55,9 @@ def test_cart_replay_edge_cases(spark):
     assert got == replay_carts(pdf, {1: 2, 2: 0})
 
 
-@pytest.mark.parametrize("rule", ["reference", "zero"])
-def test_allocation_matches_serial(spark, sf001, rule):
+@pytest.mark.parametrize("rule, serial_lines", [("reference", 0), ("zero", 0), ("reference", 400)])
+def test_allocation_matches_serial(spark, sf001, monkeypatch, rule, serial_lines):
+    monkeypatch.setattr(checkout, "SERIAL_LINES", serial_lines)
     t = load(spark, sf001)
     a = checkout.allocation(t, rule)
     lines = a["lines"].toPandas()

@@ -6,6 +6,8 @@ runs of words across lines, long enough for the longest notice. The join that fi
 rare they are in the whole corpus. A block that holds enough of a notice must
 hold one of the notice's few rarest words, so only those are joined on; what
 could still match by the number of words left in both is then compared in full.
+The words must stand together, in a run about as long as the notice: a text that
+only uses them here and there carries no notice.
 """
 
 from __future__ import annotations
@@ -97,7 +99,8 @@ def _across_lines(docs: DataFrame, longest: int) -> DataFrame:
 def noticed_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """The similarity join: doc_id, label and contained for every notice that some block of a document holds.
 
-    ``contained`` is the largest share of the notice's words in one block.
+    ``contained`` is the largest share of the notice's words in one run of words of a block. The run is as
+    long as the notice, and longer by as many words as the notice may lack.
     """
     spark = docs.sparkSession
     known = (
@@ -115,24 +118,29 @@ def noticed_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES)
     by_rarity = sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
 
     notice = known.select(
-        "label",
+        "label", "n",
         F.array_intersect(F.lit(by_rarity), "tokens").alias("tokens"),
         F.ceil(F.size("tokens") * F.lit(CONTAINED) - 1e-9).cast("int").alias("needed"),
     )
-    heads = notice.select("label", "tokens", "needed", F.posexplode("tokens").alias("at", "token")).where(
+    heads = notice.select("label", "n", "tokens", "needed", F.posexplode("tokens").alias("at", "token")).where(
         "at <= size(tokens) - needed"
     )
     fewest = min(math.ceil(len(set(r.tokens)) * CONTAINED - 1e-9) for r in known.select("tokens").collect())
+    rare = sorted({row.token for row in heads.select("token").collect()})
     candidates = (
-        blocks.select("doc_id", F.array_intersect(F.lit(by_rarity), "found").alias("held"))
-        .where(F.size("held") >= fewest)
-        .select("doc_id", "held", F.posexplode("held").alias("place", "token"))
+        blocks.select("doc_id", "found", F.array_intersect(F.lit(by_rarity), "found").alias("held"))
+        .where((F.size("held") >= fewest) & F.arrays_overlap("held", F.lit(rare)))
+        .select("doc_id", "found", "held", F.posexplode("held").alias("place", "token"))
         .join(F.broadcast(heads), "token")  # one row per rare word of the given notices
         .where("least(size(tokens) - at, size(held) - place) >= needed")
     )
-    shared = F.size(F.array_intersect("held", "tokens"))
+    in_block = F.size(F.array_intersect("held", "tokens"))
+    run = F.col("n") + F.size("tokens") - F.col("needed")
+    starts = F.filter(F.sequence(F.lit(1), F.size("found")), lambda at: F.array_contains("tokens", F.get("found", at - 1)))
+    together = F.array_max(F.transform(starts, lambda at: F.size(F.array_intersect(F.slice("found", at, run), F.col("tokens")))))
     return (
-        candidates.withColumn("shared", shared).where("shared >= needed")
+        candidates.where(in_block >= F.col("needed"))
+        .withColumn("shared", together).where("shared >= needed")
         .groupBy("doc_id", "label").agg(F.max(F.col("shared") / F.size("tokens")).alias("contained"))
     )
 

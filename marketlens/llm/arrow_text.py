@@ -152,6 +152,12 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), whole
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted. On long arrays of hashes this is much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` over each row's range of positions."""
     running = np.zeros(len(values) + 1, np.int64)

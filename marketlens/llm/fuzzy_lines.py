@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrow_text import BLANK_SEPARATED, Text, find_lines, mix, prefix_hashes, span_hashes, text_slices
-from marketlens.llm.linking import link_groups, sent_if_small, shared_keys
+from marketlens.llm.linking import COMPARED, compare_sets, link_groups, sent_if_small, shared_keys
 from marketlens.sources.sinks import checkpointed
 
 SHINGLE_CHARS = 8
-SIMILAR = 0.8
+#: In percent.
+SIMILAR = 80
 #: With these, 998 of 1,000 pairs of lines of similarity 0.8 share a band, and more of those above.
 BANDS, BAND_ROWS = 16, 5
 REMEMBERED = 1_000_000
@@ -40,18 +41,23 @@ def worded_lines(text: Text, prefix: np.ndarray) -> tuple[np.ndarray, ...]:
     return rows, number, start, end, span_hashes(prefix, start, end).view(np.int64)
 
 
+def line_shingles(data: np.ndarray, prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line and hash of all runs of ``SHINGLE_CHARS`` characters; a shorter line is one."""
+    at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # where characters begin
+    first, last = np.searchsorted(at, start), np.searchsorted(at, end)
+    count = np.maximum(last - first - SHINGLE_CHARS + 1, 1)
+    line = np.repeat(np.arange(len(start)), count)
+    begin = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[line]
+    return line, mix(span_hashes(prefix, at[begin], at[np.minimum(begin + SHINGLE_CHARS, last[line])]))
+
+
 def band_keys(data: np.ndarray, prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """One key for each band of each line's MinHash signature.
 
     Every shingle is hashed once and counts in one bin, where the smallest
     wins. An empty bin takes over the value of another.
     """
-    at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # where characters begin
-    first, last = np.searchsorted(at, start), np.searchsorted(at, end)
-    count = np.maximum(last - first - SHINGLE_CHARS + 1, 1)
-    line = np.repeat(np.arange(len(start)), count)
-    begin = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[line]
-    hashes = mix(span_hashes(prefix, at[begin], at[np.minimum(begin + SHINGLE_CHARS, last[line])]))
+    line, hashes = line_shingles(data, prefix, start, end)
     most = np.uint64(0xFFFFFFFFFFFFFFFF)
     bins = np.full(len(start) * _BINS, most)
     np.minimum.at(bins, line * _BINS + (hashes % np.uint64(_BINS)).astype(np.int64), hashes)
@@ -89,19 +95,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(names, BANDS))], names=["key", "node"])
 
 
-def shingles(line: str) -> set[str]:
-    """All runs of ``SHINGLE_CHARS`` characters; a shorter line is one."""
-    return {line[i : i + SHINGLE_CHARS] for i in range(max(1, len(line) - SHINGLE_CHARS + 1))}
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept = []
-        for one, other in zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist()):
-            a, b = shingles(one), shingles(other)
-            shared = len(a & b)
-            kept.append(shared >= SIMILAR * (len(a) + len(b) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+def _elements(pairs: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of all shingles of a column of lines."""
+    rows, hashes, before = [], [], 0
+    for batch, text in text_slices([pairs], column):
+        line, found = line_shingles(text.data, prefix_hashes(text.data), text.offsets[:-1], text.offsets[1:])
+        rows.append(line + before)
+        hashes.append(found)
+        before += batch.num_rows
+    return np.concatenate(rows), np.concatenate(hashes)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.min(F.struct("doc_id", "line")).alias("place")
     holders = checkpointed(lines.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(place))
 
-    def similar(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = checkpointed(holders.join(nodes, "node", "left_semi").select("node", "place.*"))
         texts = (
@@ -126,13 +128,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.max("text").alias("text"))
         )
         return (
-            pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-            .where("line_a is not null and line_b is not null")
-            .select("a", "b", "line_a", "line_b").mapInArrow(_compare, "a bigint, b bigint")
+            pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            .where("text_a is not null and text_b is not null")
+            .select("a", "b", "text_a", "text_b").mapInArrow(lambda batches: compare_sets(batches, _elements, SIMILAR), COMPARED)
         )
 
-    outlines = holders.select("node", F.lit(0).alias("outline"))
-    components = link_groups(members, outlines, lambda one, other: one == other, similar)
+    components = link_groups(members, compared, SIMILAR)
     placed = lines.join(components, "node", "left").select(F.coalesce("component", "node").alias("component"), "doc_id", "line")
     first = placed.groupBy("component").agg(place, F.count("*").alias("n")).where("n > 1")
     return (

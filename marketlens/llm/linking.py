@@ -1,29 +1,31 @@
-"""Groups of similar things, from candidate groups to connected components.
-
-Near-duplicate search puts things that may be similar under a common key. Here
-all similar pairs under any key are found, as far as they matter for the
-connected components, without comparing every pair: the members of a key are
-compared with one of them at a time, one comparison for each member and step,
-and those that are connected by then need none. What stays unconnected is compared pair by pair at the end, so
+"""Groups of similar sets, from candidate groups to connected components.
+
+Near-duplicate search puts sets that may be similar under a common key. Here
+all links between sets under any key are found without comparing every pair.
+The members of a key are compared with one of them, the centre. Two members
+that are similar to each other, though one is not similar to the centre, differ
+from the centre partly in the same elements. So only members that share one of
+the first elements in which they differ from the centre are compared next, and
 no link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import count
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.arrow_text import distinct
 from marketlens.sources.sinks import checkpointed
 
-#: Compare all pairs once there are at most so many for each member of a key.
-PAIRS_PER_MEMBER = 1
-#: Also do once only one in so many comparisons finds a link.
-WORTHWHILE = 5
-#: After the first step, each step compares with another one in so many members.
-TURNS = 8
+#: What ``compare_sets`` says about each pair: whether the sets are similar, the size of b's, in how many
+#: elements it differs from a's, and the first of those, of which the first ``few`` do for the set that differs less.
+COMPARED = "a bigint, b bigint, similar boolean, size bigint, n_apart bigint, few bigint, apart array<bigint>"
+_ROW_BITS = 12
+_ELEMENT_BITS = 64 - _ROW_BITS
 
 #: Rows of (id, ...) that are sent to every executor; more are shuffled.
 BROADCAST_ROWS = 500_000
@@ -72,71 +74,86 @@ def shared_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def total(numbers: Column) -> Column:
-    """Sum of an array of int."""
-    return F.aggregate(numbers, F.lit(0), lambda a, x: a + x)
+def _within(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in ``others``; both are sorted."""
+    if not len(others):
+        return np.zeros(len(values), bool)
+    return others[np.minimum(np.searchsorted(others, values), len(others) - 1)] == values
 
 
-def link_groups(
-    members: DataFrame,
-    outlines: DataFrame,
-    possible: Callable[[Column, Column], Column],
-    similar: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """node and component for all nodes of ``members`` (key, node) that are similar to another one.
+def compare_sets(
+    batches: Iterator[pa.RecordBatch],
+    elements: Callable[[pa.RecordBatch, str], tuple[np.ndarray, np.ndarray]],
+    similar: int,
+) -> Iterator[pa.RecordBatch]:
+    """``COMPARED`` for batches of pairs (a, b, text_a, text_b).
 
-    ``members`` is already stored. ``outlines`` (node, outline) has something small about each node once.
-    Nodes can only be similar if their outlines are ``possible`` together; such
-    pairs (a, b) go to ``similar``, which returns those that are. Any two
-    similar nodes under a common key are in one component, whose name is its
-    smallest node.
+    ``elements`` gives the row and the 64-bit hash of all elements of a column's sets. Sets
+    are similar when 100 * shared elements >= ``similar`` * all elements of both.
+
+    Of the elements in which b differs from a, those that a lacks come first, as fewer
+    other sets have them. A set of n elements and one similar to it differ in at most
+    n * (100 - similar) / similar, so one more than these are enough to meet.
     """
-    members = members.select("key", "node")
-    # what others are copies of shares most keys with them, so it is compared first
-    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
-    central = members.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("met"))
-    members = members.join(central, "node").select("key", "node", "met", F.col("node").alias("component"))
-    components, worthwhile = None, True
-    for step in count():
-        members = checkpointed(members)
-        parts = members.groupBy("key", "component").agg(F.count("*").cast("double").alias("n"))
-        keys = (
-            parts.groupBy("key").agg(F.count("*").alias("parts"), F.sum("n").alias("n"), F.sum(F.col("n") ** 2).alias("within"))
-            .where("parts > 1")
-        )
-        keys = checkpointed(keys)
-        left = keys.agg(F.sum("n").alias("members"), (F.sum(F.col("n") ** 2 - F.col("within")) / 2).alias("pairs")).first()
-        if not left.members:
-            break
-        members = members.join(keys.select("key"), "key", "left_semi")
-        last = left.pairs <= PAIRS_PER_MEMBER * left.members or not worthwhile
-        if last:
-            outlined = members.join(outlines, "node").select("key", "node", "outline", "component")
-            other = outlined.toDF("key", "other", "other_outline", "other_component")
-            met = outlined.join(other, "key").where(
-                (F.col("component") < F.col("other_component")) & possible(F.col("outline"), F.col("other_outline"))
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 1 << _ROW_BITS):
+            part = batch.slice(begin, 1 << _ROW_BITS)
+            one, other = (
+                distinct((rows.astype(np.uint64) << np.uint64(_ELEMENT_BITS)) | (hashes >> np.uint64(_ROW_BITS)))
+                for rows, hashes in (elements(part, "text_a"), elements(part, "text_b"))
             )
-        else:
-            in_turn = F.lit(step == 0) | (F.pmod(F.xxhash64("node"), F.lit(TURNS)) == step % TURNS)
-            chosen = F.min(F.struct(~in_turn, -F.col("met"), "node", "component")).alias("one")
-            met = (
-                members.join(members.groupBy("key").agg(chosen), "key").where("component != one.component")
-                .groupBy("node").agg(F.min("one").alias("one"))
-                .select("node", F.col("one.node").alias("other"))
-                .join(outlines, "node")
-                .join(outlines.toDF("other", "other_outline"), "other")
-                .where(possible(F.col("outline"), F.col("other_outline")))
+            lost, new = one[~_within(one, other)], other[~_within(other, one)]
+            n_one, n_other, n_lost, n_new = (
+                np.bincount((x >> np.uint64(_ELEMENT_BITS)).astype(np.int64), minlength=part.num_rows) for x in (one, other, lost, new)
             )
-        pairs = checkpointed(met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-        links = checkpointed(similar(pairs).select("a", "b"))
-        n_links = links.count()
-        worthwhile = n_links * WORTHWHILE >= pairs.count()
-        if n_links:
-            components = connected_components(links if components is None else links.union(components))
-            members = (
-                members.drop("component").join(components, "node", "left")
-                .select("key", "node", "met", F.coalesce("component", "node").alias("component"))
+            shared, apart = n_one - n_lost, np.concatenate([new, lost])
+            row = (apart >> np.uint64(_ELEMENT_BITS)).astype(np.uint16)
+            order = np.argsort(row, kind="stable")
+            row, apart = row[order].astype(np.int64), apart[order] & np.uint64((1 << _ELEMENT_BITS) - 1)
+            n_apart = n_lost + n_new
+            most = n_other * (100 - similar) // similar
+            first = np.arange(len(row)) - np.repeat(np.cumsum(n_apart) - n_apart, n_apart) <= most[row]
+            ends = np.cumsum(np.minimum(n_apart, most + 1))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("a"), part.column("b"), pa.array(100 * shared >= similar * (n_one + n_other - shared)),
+                    pa.array(n_other), pa.array(n_apart), pa.array(most // 2 + 1),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(apart[first].view(np.int64))),
+                ],
+                names=[column.split()[0] for column in COMPARED.split(", ")],
             )
-        if last:
-            break
-    return members.limit(0).select("node", "component") if components is None else components
+
+
+def link_groups(members: DataFrame, compared: Callable[[DataFrame], DataFrame], similar: int) -> DataFrame:
+    """node and component for all nodes of ``members`` (key, node) that are similar to another one.
+
+    ``members`` is already stored and has no repeated rows. ``compared`` takes pairs (a, b) and returns
+    ``COMPARED``, by the same limit ``similar``. Any two similar nodes under a common
+    key are in one component, whose name is its smallest node.
+    """
+    # what others are copies of shares most keys with them, so it is the centre
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
+    met = members.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("met"))
+    centres = members.join(met, "node").groupBy("key").agg(F.min_by("node", F.struct(-F.col("met"), "node")).alias("a"))
+    spokes = members.join(centres, "key").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    spokes = checkpointed(compared(checkpointed(spokes)))
+    links = spokes.where("similar").select("a", "b")
+    components = checkpointed(connected_components(links))
+
+    open_centres = spokes.groupBy("a").agg(F.count("*").alias("n"), F.every("similar").alias("done")).where("n > 1 and not done")
+    apart = (
+        spokes.join(open_centres.select("a"), "a", "left_semi")
+        .join(components.withColumnRenamed("node", "b"), "b", "left")
+        .withColumn("component", F.coalesce("component", "b"))
+    )
+    less = apart.select("a", F.explode(F.slice("apart", F.lit(1), F.col("few").cast("int"))).alias("element"), "b", "size", "n_apart", "component")
+    more = apart.select("a", F.explode("apart").alias("element"), *(F.col(c).alias(f"other_{c}") for c in ("b", "size", "n_apart", "component")))
+    pairs = less.join(more, ["a", "element"]).where(
+        (F.col("component") != F.col("other_component"))
+        & (F.struct("n_apart", "b") < F.struct("other_n_apart", "other_b"))
+        & ((100 + similar) * (F.col("other_n_apart") - F.col("n_apart")) <= (100 - similar) * (F.col("size") + F.col("other_size")))
+        & (100 * F.least("size", "other_size") >= similar * F.greatest("size", "other_size"))
+    )
+    pairs = checkpointed(pairs.select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b")).distinct())
+    late = checkpointed(compared(pairs).where("similar").select("a", "b"))
+    return connected_components(late.union(components.toDF("a", "b"))) if late.count() else components

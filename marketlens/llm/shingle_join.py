@@ -5,8 +5,7 @@ of shingles is split into so many parts that two similar sets differ in at most
 one element within some part; that part is split in three, and the two thirds
 without the difference are equal. A document's signatures are the hashes of all
 such pairs of thirds, so similar documents of one size band share a signature.
-Of documents that do, small sketches are compared first, which rule out most
-pairs that are not similar; the others are compared in full.
+Documents that do are compared in full, as far as their groups need it.
 """
 
 from __future__ import annotations
@@ -15,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrow_text import BLANK_SEPARATED, Text, find_words, mix, shingles, text_slices
-from marketlens.llm.linking import link_groups, sent_if_small, shared_keys, total
+from marketlens.llm.arrow_text import BLANK_SEPARATED, Text, distinct, find_words, mix, shingles, text_slices
+from marketlens.llm.linking import COMPARED, compare_sets, link_groups, sent_if_small, shared_keys
 from marketlens.sources.sinks import checkpointed
 
 #: Unless the caller says otherwise: words of a shingle, and the similarity in percent. Two
@@ -29,7 +28,6 @@ SHINGLE_WORDS, SIMILAR = 4, 85
 #: Each size band reaches up to this many times its lower end.
 BAND_RATIO = 1.5
 THIRDS = 3
-OUTLINE = 64
 #: Sets that a task remembers, so that it signs copies once.
 REMEMBERED = 500_000
 
@@ -40,7 +38,7 @@ def shingle_sets(text: Text, n_words: int) -> Iterator[np.ndarray]:
     hashes, _ = shingles(words, n_words)
     for begin, end in zip(words.first[:-1], words.first[1:]):
         if end - begin >= n_words:
-            yield np.unique(hashes[begin : end - n_words + 1])
+            yield distinct(hashes[begin : end - n_words + 1])
         elif end > begin:
             yield mix(np.array([_sequence(words.hashes[begin:end])], np.uint64))
         else:
@@ -93,22 +91,16 @@ def signatures(elements: np.ndarray, similar: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
-def outline(elements: np.ndarray) -> np.ndarray:
-    """How many elements fall into each of ``OUTLINE`` cells. Sets differ by at least what their outlines do."""
-    return np.bincount((elements >> np.uint64(58)).astype(np.int64), minlength=OUTLINE).astype(np.int32)
-
-
 def _measure(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     for batch, text in text_slices(batches, "text"):
-        rows = [(len(s), set_name(s) if len(s) else None, outline(s)) for s in shingle_sets(text, n_words)]
+        rows = [(len(s), set_name(s) if len(s) else None) for s in shingle_sets(text, n_words)]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").cast(pa.int64()),
-                pa.array([n for n, _, _ in rows], pa.int64()),
-                pa.array([name for _, name, _ in rows], pa.int64()),
-                pa.array([cells for _, _, cells in rows], pa.list_(pa.int32())),
+                pa.array([n for n, _ in rows], pa.int64()),
+                pa.array([name for _, name in rows], pa.int64()),
             ],
-            names=["doc_id", "n_shingles", "node", "outline"],
+            names=["doc_id", "n_shingles", "node"],
         )
 
 
@@ -128,44 +120,10 @@ def _sign(batches: Iterator[pa.RecordBatch], n_words: int, similar: int) -> Iter
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], names=["key", "node"])
 
 
-def sketch(elements: np.ndarray) -> np.ndarray:
-    """How many elements fall into each of many cells, one or two on average; 255 stands for more."""
-    bits = max(3, (len(elements) - 1).bit_length() - 1)
-    return np.minimum(np.bincount((elements >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8)
-
-
-def least_difference(one: np.ndarray, other: np.ndarray) -> int:
-    """Two sets with these sketches differ in at least so many elements."""
-    cells = min(len(one), len(other))
-    one, other = (np.minimum(s.reshape(cells, -1).sum(1, dtype=np.int64), 255) for s in (one, other))
-    return int(np.abs(one - other).sum())
-
-
-def _sketches(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
-    for batch, text in text_slices(batches, "text"):
-        sets = list(shingle_sets(text, n_words))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("node"), pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s).tobytes() for s in sets], pa.binary())],
-            names=["node", "size", "sketch"],
-        )
-
-
-def _compare_sketches(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose sketches leave it open that they are similar."""
-    for batch in batches:
-        one, other = ([np.frombuffer(s, np.uint8) for s in batch.column(c).to_pylist()] for c in ("sketch_a", "sketch_b"))
-        differ = np.array([least_difference(a, b) for a, b in zip(one, other)], np.int64)
-        both = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-        yield batch.select(["a", "b"]).filter(pa.array((100 + similar) * differ <= (100 - similar) * both))
-
-
-def _compare(batches: Iterator[pa.RecordBatch], n_words: int, similar: int) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose texts are similar."""
-    for batch in batches:
-        one, other = ([s for _, text in text_slices([batch], c) for s in shingle_sets(text, n_words)] for c in ("text_a", "text_b"))
-        shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(one, other)], np.int64)
-        both = np.array([len(a) + len(b) for a, b in zip(one, other)], np.int64)
-        yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= similar * (both - shared)))
+def _elements(pairs: pa.RecordBatch, column: str, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of all shingles of a column of texts."""
+    sets = [elements for _, text in text_slices([pairs], column) for elements in shingle_sets(text, n_words)]
+    return np.repeat(np.arange(len(sets)), [len(elements) for elements in sets]), np.concatenate(sets)
 
 
 def near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, similar: int = SIMILAR) -> DataFrame:
@@ -183,39 +141,24 @@ def near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, similar: int
     one set to the join.
     """
     docs = docs.select("doc_id", "text")
-    measured = checkpointed(docs.mapInArrow(lambda batches: _measure(batches, n_words), "doc_id bigint, n_shingles bigint, node bigint, outline array<int>"))
+    measured = checkpointed(docs.mapInArrow(lambda batches: _measure(batches, n_words), "doc_id bigint, n_shingles bigint, node bigint"))
     members = checkpointed(shared_keys(docs.mapInArrow(lambda batches: _sign(batches, n_words, similar), "key bigint, node bigint")).distinct())
     holders = checkpointed(
         measured.join(members.select("node").distinct(), "node", "left_semi")
-        .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("outline").alias("outline"))
+        .groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     )
 
-    def texts_of(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = checkpointed(holders.join(nodes, "node", "left_semi").select("node", "doc_id"))
-        return docs.join(sent_if_small(wanted), "doc_id").select("node", "text")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        sketches = (
-            texts_of(pairs).mapInArrow(lambda batches: _sketches(batches, n_words), "node bigint, size bigint, sketch binary")
-            .groupBy("node").agg(F.first(F.struct("size", "sketch")).alias("of")).select("node", "of.*")
-        )
-        close = checkpointed(
-            pairs.join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b")
-            .mapInArrow(lambda batches: _compare_sketches(batches, similar), "a bigint, b bigint")
-        )
-        texts = texts_of(close).groupBy("node").agg(F.first("text").alias("text"))
+        texts = docs.join(sent_if_small(wanted), "doc_id").groupBy("node").agg(F.first("text").alias("text"))
         return (
-            close.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(lambda batches: _compare(batches, n_words, similar), "a bigint, b bigint")
+            pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            .select("a", "b", "text_a", "text_b")
+            .mapInArrow(lambda batches: compare_sets(batches, lambda part, column: _elements(part, column, n_words), similar), COMPARED)
         )
 
-    def possible(one: Column, other: Column) -> Column:
-        differ = F.zip_with(one, other, lambda x, y: F.abs(x - y))
-        both = F.zip_with(one, other, lambda x, y: x + y)
-        return (100 + similar) * total(differ) <= (100 - similar) * total(both)
-
-    components = link_groups(members, holders.select("node", "outline"), possible, linked)
+    components = link_groups(members, compared, similar)
     placed = measured.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = placed.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(first, "component", "left").select(

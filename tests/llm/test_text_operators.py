@@ -3,7 +3,6 @@
 import os
 import random
 
-import numpy as np
 import pytest
 
 from marketlens.llm import (
@@ -92,6 +91,49 @@ def test_near_duplicates_form_components(texts):
     assert [got[i].component_id for i in range(8)] == [0, 1, 1, 1, 4, 5, 6, 6]
 
 
+def components(sets: dict[int, set], similar: int) -> dict[int, int]:
+    """The smallest id that links lead to from each id, by comparing all pairs."""
+    root = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            shared = len(sets[a] & sets[b])
+            if a < b and shared and 100 * shared >= similar * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    return root
+
+
+def edited_copies(base: list[str], n: int, edits: range) -> list[str]:
+    """Copies made up for these tests: words are replaced, removed or added at a few places."""
+    rng, out = random.Random(21), []
+    for i in range(n):
+        words = list(base)
+        for _ in range(rng.choice(edits)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.choice([0, 1, 1])] = [f"w{rng.randrange(4)}"] if rng.random() < 0.7 else []
+        out.append(" ".join(words))
+    return out
+
+
+def test_large_groups_of_near_copies_lose_no_link(texts):
+    rows = edited_copies(prose(22, 60), 220, range(1, 6)) + edited_copies(prose(23, 9), 60, range(3)) + ["a b", "a b c", "", "a b"]
+    sets = {}
+    for i, text in enumerate(rows):
+        words = text.split()
+        sets[i] = {tuple(words[k : k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
+    got = by_id(shingle_join.near_duplicates(texts(*rows), n_words=4, similar=85))
+    assert {i: row.component_id for i, row in got.items()} == components(sets, 85)
+    assert {i: row.n_shingles for i, row in got.items()} == {i: len(s) for i, s in sets.items()}
+
+
+def test_large_groups_of_near_lines_lose_no_link(texts):
+    rows = edited_copies(prose(24, 14), 250, range(1, 4)) + ["short", "short", "x"]
+    sets = {i: {line[k : k + 8] for k in range(max(1, len(line) - 7))} for i, line in enumerate(rows)}
+    first = components(sets, fuzzy_lines.SIMILAR)
+    kept = {row.doc_id for row in fuzzy_lines.without_repeated_lines(texts(*rows)).collect()}
+    assert kept == {i for i, low in first.items() if i == low}
+
+
 def test_first_of_similar_lines_stays(texts):
     line = " ".join(prose(5, 20))
     docs = texts(f"{line}\nkeep", f"other\n{line}.\n", line, None, "")
@@ -137,6 +179,15 @@ def test_licenses_by_name_and_by_notice(texts):
     ]
 
 
+def test_scattered_words_are_no_notice(texts):
+    def among(words: str) -> str:
+        return " ".join(word for i, part in enumerate(words.split()) for word in [*prose(30 + i, 9), part])
+
+    rows = [among("all rights reserved"), among("released under the mit license"), among("all rights reserved").replace(" ", "\n"), "All rights  reserved"]
+    got = by_id(license_blocks.scan_licenses(texts(*rows)))
+    assert [(got[i].labels, got[i].score) for i in range(4)] == [("", 0.0), ("", 0.0), ("", 0.0), ("all-rights-reserved", 1.0)]
+
+
 def test_wrapped_notices_are_found(texts):
     import textwrap
 
@@ -173,18 +224,6 @@ def test_empty_tables_give_no_rows(texts, find):
     assert find(texts("a").limit(0)).count() == 0
 
 
-def test_sketches_never_overstate_how_sets_differ():
-    rng = np.random.default_rng(5)
-    for size in (1, 2, 7, 60, 300, 513, 5000):
-        one = np.unique(rng.integers(0, 2**64, size, np.uint64))
-        for share in (0.0, 0.5, 0.9, 1.0):
-            other = np.unique(np.concatenate([one[: int(size * share)], rng.integers(0, 2**64, 1 + size // 3, np.uint64)]))
-            differ = len(np.setxor1d(one, other))
-            assert shingle_join.least_difference(shingle_join.sketch(one), shingle_join.sketch(other)) <= differ
-    crowded = np.arange(1000, dtype=np.uint64)  # all in one cell, more than it can count
-    assert shingle_join.least_difference(shingle_join.sketch(crowded), shingle_join.sketch(crowded[:990])) <= 10
-
-
 def test_line_deduplication_leaves_columns_of_any_name(spark):
     line = " ".join(prose(11, 12))
     rows = [(1, line, 5, "a"), (2, f"{line}\nother words here", 6, "b")]

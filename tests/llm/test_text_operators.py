@@ -126,6 +126,21 @@ def test_large_groups_of_near_copies_lose_no_link(texts):
     assert {i: row.n_shingles for i, row in got.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_documents_with_a_common_half_are_not_compared(texts, monkeypatch):
+    candidates = []
+    link_groups = shingle_join.link_groups
+
+    def watched(members, compared, similar, *others):
+        candidates.extend(rows.count() for rows in (members, *others))
+        return link_groups(members, compared, similar, *others)
+
+    monkeypatch.setattr(shingle_join, "link_groups", watched)
+    common = " ".join(prose(50, 150))
+    got = by_id(shingle_join.near_duplicates(texts(*(f"{common} {' '.join(prose(100 + i, 150))}" for i in range(60)))))
+    assert all(row.component_id == i for i, row in got.items())
+    assert not any(candidates)
+
+
 def test_large_groups_of_near_lines_lose_no_link(texts):
     rows = edited_copies(prose(24, 14), 250, range(1, 4)) + ["short", "short", "x"]
     sets = {i: {line[k : k + 8] for k in range(max(1, len(line) - 7))} for i, line in enumerate(rows)}

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from marketlens.llm import (
@@ -126,6 +127,18 @@ def test_large_groups_of_near_copies_lose_no_link(texts):
     assert {i: row.n_shingles for i, row in got.items()} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("similar", [50, 80, 85, 99])
+def test_similar_sets_share_enough_first_shingles(similar):
+    rng = np.random.default_rng(similar)
+    common = rng.integers(0, 5, shingle_join.CLASSES)
+    for size in [*range(1, 40), 300, 1000]:
+        union = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        apart = rng.permutation(size)[: size * (100 - similar) // 100]
+        for cut in {0, len(apart) // 2, len(apart)} if len(apart) else ():
+            one, other = (shingle_join.first_shingles(np.delete(union, part), common, similar) for part in (apart[:cut], apart[cut:]))
+            assert len(np.intersect1d(one, other)) >= shingle_join.least_shared(similar)
+
+
 def test_documents_with_a_common_half_are_not_compared(texts, monkeypatch):
     candidates = []
     link_groups = shingle_join.link_groups

@@ -200,6 +200,22 @@ def test_every_edited_copy_of_a_passage_finds_the_original(texts):
     assert meet <= {r.doc_id for r in shared_passages.shared_passages(docs).collect()}
 
 
+def test_passages_are_whole_where_texts_meet_at_another_shift():
+    # the beginnings agree, but the places at which these texts meet are not opposite each other
+    words = np.arange(1, 61, dtype=np.uint64)
+    assert shared_passages.passages_of_pair(words, words.copy(), [(3, 0)]) == {(0, 60, 0, 60)}
+
+
+def test_repeated_words_have_few_places_and_are_still_covered(texts):
+    docs = texts("turn " * 3000, "turn " * 400, " ".join(prose(15, 80)))
+    anchors = docs.select("doc_id", "text").mapInArrow(shared_passages._anchors, "key bigint, wide bigint, doc_id bigint, at bigint")
+    assert anchors.where("doc_id < 2").count() < 3400 / 4
+    covered = {0: set(), 1: set()}
+    for r in shared_passages.shared_passages(docs).collect():
+        covered[r.doc_id].update(range(r.start, r.start + r.n_words))
+    assert covered == {0: set(range(3000)), 1: set(range(400))}
+
+
 def test_licenses_by_name_and_by_notice(texts):
     got = by_id(license_blocks.scan_licenses(texts("the MIT-License", "Released under the MIT License.\nAll rights reserved", None)))
     assert [(got[i].n_base, got[i].first_word, got[i].labels) for i in range(3)] == [

@@ -96,9 +96,7 @@ def split_epoch(spark: SparkSession, batch: DataFrame, epoch: int, root: str,
         earlier = read_committed(spark, root, table, DATED).join(days, "event_date", "left_semi")
         marked = marked.join(earlier.select("event_id"), "event_id", "left_anti")
     attempt = Attempt(spark, root, epoch)
-    # One file per epoch: the second stage reads whole epochs in order, so
-    # no kept event ever reaches it behind its watermark.
-    attempt.write("kept", marked.filter(~F.col("late")).select(*DATED.names).coalesce(1))
+    attempt.write("kept", marked.filter(~F.col("late")).select(*DATED.names))
     attempt.write("late", marked.filter("late").select(*DATED.names))
     if high is not None and (new_high is None or new_high < high):
         new_high = high
@@ -123,21 +121,16 @@ def run_arrivals(spark: SparkSession, events_dir: str, root: str, event_types: t
         raise query.exception()
 
 
-def kept_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 16) -> DataFrame:
-    """The kept events as a stream, in the order their epochs were written.
+def kept_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The kept events as a stream, every epoch that is new in one micro-batch.
 
-    Each epoch is one file, so a micro-batch is always a run of whole epochs.
     Every kept event's ts is at least (largest ts of earlier arrivals) minus
-    the delay, so no kept event is ever behind the second stage's watermark,
-    however many epochs a micro-batch takes.
+    the delay. Epochs are never split between micro-batches, however many files
+    they have, so no kept event is ever behind the second stage's watermark.
     """
     schema = T.StructType([*DATED.fields, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
-    events = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(f"{root}/kept")
-    )
-    return only_committed(events, root)
+    # no limit of files: one would cut epochs apart
+    return only_committed(spark.readStream.schema(schema).parquet(f"{root}/kept"), root)
 
 
 def late_counts(spark: SparkSession, root: str, streams: dict[str, tuple[str, ...]]) -> DataFrame:

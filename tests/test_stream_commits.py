@@ -73,3 +73,21 @@ def test_a_half_written_folder_is_not_landed(spark, batches):
     landed = event_log.landed_table(spark, root)
     assert sorted(r.event_id for r in landed.collect()) == [1, 2, 3, 4, 6, 7]
     assert landed.columns == [*schemas.WEB_EVENTS.columns, "event_date"]
+
+
+def test_many_kept_events_are_written_by_many_tasks(spark, monkeypatch):
+    root, written = tempfile.mkdtemp(prefix="run-", dir="/tmp"), {}
+    write = commits.Attempt.write
+
+    def counting_write(attempt, table, rows, partition_by=()):
+        written[table] = rows.rdd.getNumPartitions()
+        write(attempt, table, rows, partition_by)
+
+    monkeypatch.setattr(commits.Attempt, "write", counting_write)
+    rows = [event(i, i, "login", email=f"{i}@x.test") for i in range(200)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        arrivals.split_epoch(spark, received_now(log(spark, *rows), 0), 0, root)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert written["kept"] > 1

@@ -127,6 +127,28 @@ def test_large_groups_of_near_copies_lose_no_link(texts):
     assert {i: row.n_shingles for i, row in got.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_large_groups_of_edited_copies_are_not_compared_pair_by_pair(texts, monkeypatch):
+    compared_pairs = []
+    link_groups = shingle_join.link_groups
+
+    def watched(members, compared, similar, *others):
+        def counted(pairs):
+            compared_pairs.append(pairs.count())
+            return compared(pairs)
+
+        return link_groups(members, counted, similar, *others)
+
+    monkeypatch.setattr(shingle_join, "link_groups", watched)
+    rng, base, rows = random.Random(61), prose(60, 150), []
+    for i in range(300):  # copies made up for this test: up to 8 words are replaced by words that no other copy has
+        places = rng.sample(range(150), rng.randrange(1, 9))
+        rows.append(" ".join(f"w{i}x{k}" if k in places else word for k, word in enumerate(base)))
+    sets = {i: {tuple(words[k : k + 4]) for k in range(147)} for i, words in enumerate(map(str.split, rows))}
+    got = by_id(shingle_join.near_duplicates(texts(*rows), n_words=4, similar=85))
+    assert {i: row.component_id for i, row in got.items()} == components(sets, 85)
+    assert 0 < sum(compared_pairs) < 4 * len(rows)
+
+
 @pytest.mark.parametrize("similar", [50, 80, 85, 99])
 def test_similar_sets_share_enough_first_shingles(similar):
     rng = np.random.default_rng(similar)

@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from marketlens.llm.sequence_packing import encode_pieces, pack, plan_sequences
+from marketlens.llm.sequence_packing import WordCoder, encode_pieces, pack, plan_sequences
 
 ODD = [None, "", " ", "a", "a", "ünï É'S  12x 漢字 \U0001f600\n\tx\x1c\x85\xa0 y", "<|endoftext|> <b>", "e ́", "word " * 700]
 
@@ -28,6 +28,21 @@ def test_pieces_equal_the_library(texts):
     assert [r.length for r in rows if r.doc_id == 8] == [300, 300, 101]
 
 
+def test_words_are_learned_without_their_last_marks():
+    import tokenizers
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, coder = tokenizers.Tokenizer.from_file(path), WordCoder(path)
+    marks = ["", ".", ",", "!!", "###", "...", ").", "'s.", "'.", "\u2026.", "\u0301.", ".\u0338", "<|endoftext|>.", ".x", "_", "-\x1c", "%\xa0"]
+    texts = [f"{word}{mark}" for word in ("one", "Two2", "stra\xdfe") for mark in marks] + ["one. two2, one!\nTwo2###"]
+    ids, first = coder.encode([text.encode() for text in texts])
+    got = [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])]
+    assert got == [library.encode(text, add_special_tokens=False).ids + [0] for text in texts]
+    coder = WordCoder(path)
+    coder.encode([b"one one. one, one! one###"])
+    assert {word for word in coder.known if word.isalpha() or b"one" in word} == {b"one"}
+
+
 def check_places(rows, capacity):
     """Sequences have no gaps and no overlaps, and do not exceed the capacity."""
     sequences = defaultdict(list)

@@ -21,7 +21,7 @@ Each micro-batch (``foreachBatch``):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,9 @@ from marketlens.sources.sinks import checkpointed
 from marketlens.streaming.commits import Attempt, commits, is_committed, only_committed, read_committed
 
 DAY_MS = 86_400_000
+#: The keys of a stateful stream share so many groups of state. A group is read and written whole, so
+#: more groups suit small, frequent micro-batches. A running stream cannot change its number.
+KEY_GROUPS = 2_000
 
 #: Kept and late events as written, by day.
 DATED = T.StructType([*schemas.WEB_EVENTS.schema.fields, T.StructField("event_date", T.DateType(), True)])
@@ -133,6 +136,11 @@ def kept_stream(spark: SparkSession, root: str) -> DataFrame:
     return only_committed(spark.readStream.schema(schema).parquet(f"{root}/kept"), root)
 
 
+def key_group(*key: str) -> Column:
+    """The group of state that holds a key; equal keys, nulls included, are in one group."""
+    return F.pmod(F.xxhash64(*key), F.lit(KEY_GROUPS))
+
+
 def late_counts(spark: SparkSession, root: str, streams: dict[str, tuple[str, ...]]) -> DataFrame:
     """Late and kept events of each stream (its name and event types) after a run of the first stage.
 

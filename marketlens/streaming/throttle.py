@@ -1,12 +1,11 @@
 """Sign-in throttling on the live event stream.
 
-Kept login events (see ``arrivals``) are grouped by (email, IP) with
-``applyInPandasWithState``. Each key buffers its attempts in state until the
-event-time watermark passes them, then applies them in (ts, event_id) order
-with the same rules as the batch fold, so the outcomes equal the batch job
-over the kept events. Idle keys (no pending attempt, last activity over a
-day behind the watermark) are dropped from state; that cannot change an
-outcome because the counter would reset anyway.
+Kept login events (see ``arrivals``) are folded per (email, IP) with
+``applyInPandasWithState``. Attempts wait in state until the event-time
+watermark passes them, and are then applied in (ts, event_id) order with the
+same rules as the batch fold, so the outcomes equal the batch job over the kept
+events. Many keys share one group of state (``arrivals.key_group``), because a
+call for each key costs far more than the few attempts that a key has.
 """
 
 from __future__ import annotations
@@ -25,7 +24,8 @@ from marketlens.streaming.commits import read_committed
 
 OUT_SCHEMA = ("event_id long, email string, ip_address string, ts_ms long, outcome string, "
               "failed_attempts int, last_ms long, lock_ms long")
-STATE_SCHEMA = "count int, last_ms long, lock_ms long, pending string, done_ts long, done_id long"
+#: Of a group of keys: [email, IP, count, last, lock] of each counter, and the attempts that wait.
+STATE_SCHEMA = "counters string, pending string"
 
 
 def _step(count, last, lock, ts, ok, invalid, window_ms, max_failures):
@@ -45,38 +45,32 @@ def make_throttle_fn(window_s: int = WINDOW_S, max_failures: int = MAX_FAILURES)
     window_ms = window_s * 1000
 
     def fn(key, pdfs, state):
-        email, ip = key
-        if state.exists:
-            count, last, lock, pending_js, done_ts, done_id = state.get
-            pending = json.loads(pending_js)
-        else:
-            count = last = lock = None
-            pending, done_ts, done_id = [], None, None
-        known = {p[0] for p in pending}
+        counters_js, pending_js = state.get if state.exists else ("[]", "[]")
+        counters = {(email, ip): counter for email, ip, *counter in json.loads(counters_js)}
+        pending = json.loads(pending_js)
+        known = {p[1] for p in pending}
         for pdf in pdfs:
-            for eid, ts, ok, invalid in zip(pdf["event_id"].tolist(), pdf["ts_ms"].tolist(),
-                                            pdf["ok"].tolist(), pdf["invalid"].tolist()):
-                if eid in known:
-                    continue
-                if done_ts is not None and (ts, eid) <= (done_ts, done_id):
-                    continue
-                known.add(eid)
-                pending.append([eid, ts, bool(ok), bool(invalid)])
+            for attempt in zip(*(pdf[c].tolist() for c in ("ts_ms", "event_id", "email", "ip_address", "ok", "invalid"))):
+                if attempt[1] not in known:
+                    known.add(attempt[1])
+                    pending.append(attempt)
         wm = state.getCurrentWatermarkMs()
-        due = sorted([p for p in pending if p[1] < wm], key=lambda p: (p[1], p[0]))
-        rest = [p for p in pending if p[1] >= wm]
+        due = sorted((p for p in pending if p[0] < wm), key=lambda p: (p[0], p[1]))
+        rest = [p for p in pending if p[0] >= wm]
         rows = []
-        for eid, ts, ok, invalid in due:
-            outcome, count, last, lock = _step(count, last, lock, ts, ok, invalid,
-                                               window_ms, max_failures)
-            rows.append((eid, email, ip, ts, outcome, count, last, lock))
-            done_ts, done_id = ts, eid
-        if not rest and count is None:
+        for ts, eid, email, ip, ok, invalid in due:
+            outcome, *counter = _step(*counters.get((email, ip), (None, None, None)), ts, ok, invalid, window_ms, max_failures)
+            if counter[0] is None:
+                counters.pop((email, ip), None)
+            else:
+                counters[email, ip] = counter
+            rows.append((eid, email, ip, ts, outcome, *counter))
+        if not rest and not counters:
             state.remove()
         else:
-            state.update((count, last, lock, json.dumps(rest), done_ts, done_id))
+            state.update((json.dumps([[*k, *counter] for k, counter in counters.items()]), json.dumps(rest)))
             if rest:
-                state.setTimeoutTimestamp(max(min(p[1] for p in rest), wm + 1))
+                state.setTimeoutTimestamp(max(min(p[0] for p in rest), wm + 1))
         if rows:
             yield pd.DataFrame(rows, columns=["event_id", "email", "ip_address", "ts_ms", "outcome",
                                               "failed_attempts", "last_ms", "lock_ms"]).astype(
@@ -99,7 +93,7 @@ def login_attempts_stream(kept: DataFrame) -> DataFrame:
 
 def throttle_outcomes_stream(kept: DataFrame, delay: str = "3 days 1 second") -> DataFrame:
     attempts = login_attempts_stream(kept).withWatermark("ts", delay)
-    out = attempts.groupBy("email", "ip_address").applyInPandasWithState(
+    out = attempts.withColumn("key_group", arrivals.key_group("email", "ip_address")).groupBy("key_group").applyInPandasWithState(
         make_throttle_fn(), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     return out.select(

@@ -2,9 +2,11 @@
 
 Kept cart events (see ``arrivals``) are joined to a fixed snapshot of the
 listings that may be added (active, with existing category and seller),
-then grouped by cart with ``applyInPandasWithState``. Each cart buffers its
-events until the watermark passes them and applies them in (ts, event_id)
-order with the batch replay's rules. Whenever a cart's contents change, its
+then replayed per cart with ``applyInPandasWithState``. Events wait in state
+until the watermark passes them and are then applied in (ts, event_id)
+order with the batch replay's rules. Many carts share one group of state
+(``arrivals.key_group``), as a call for each cart would cost far more than its
+few events. Whenever a cart's contents change, its
 full new contents are emitted (an emptied cart emits one row with no
 listing), and each micro-batch upserts the changed carts into the cart
 table: ``carts/epoch=N`` holds the carts changed in epoch N, and the table
@@ -25,66 +27,57 @@ from marketlens.streaming import arrivals
 from marketlens.streaming.commits import Attempt, is_committed, read_committed
 
 OUT_SCHEMA = "cart_id long, listing_id long, quantity int"
-STATE_SCHEMA = "lines string, pending string, done_ts long, done_id long"
+#: Of a group of carts: [cart, [[listing, quantity], ...]] of each filled cart, and the events that wait.
+STATE_SCHEMA = "carts string, pending string"
 _TYPES = {"cart_add": 0, "cart_set": 1, "cart_clear": 2}
 
 
-def _apply(lines: dict, kind: int, listing, qty, stock):
+def _apply(lines: dict[int, int], kind: int, listing: int, quantity: int, stock: int | None) -> None:
     if kind == 2:
         lines.clear()
-        return
-    key = str(listing)
-    q = 0 if qty is None else int(qty)
-    if kind == 0:
-        if stock is None:
-            return
-        lines[key] = lines.get(key, 0) + min(max(1, q), int(stock))
-    elif q <= 0:
-        lines.pop(key, None)
+    elif kind == 0:
+        if stock is not None:
+            lines[listing] = lines.get(listing, 0) + min(max(1, quantity), stock)
+    elif quantity <= 0:
+        lines.pop(listing, None)
     else:
-        lines[key] = q
-
-
-def _none(v):
-    return None if v is None or pd.isna(v) else v
+        lines[listing] = quantity
 
 
 def cart_fn(key, pdfs, state):
-    (cart_id,) = key
-    if state.exists:
-        lines_js, pending_js, done_ts, done_id = state.get
-        lines, pending = json.loads(lines_js), json.loads(pending_js)
-    else:
-        lines, pending, done_ts, done_id = {}, [], None, None
-    known = {p[0] for p in pending}
+    carts_js, pending_js = state.get if state.exists else ("[]", "[]")
+    carts = {cart_id: dict(lines) for cart_id, lines in json.loads(carts_js)}
+    pending = json.loads(pending_js)
+    known = {p[1] for p in pending}
     for pdf in pdfs:
-        for eid, ts, kind, lid, qty, stock in zip(
-            pdf["event_id"].tolist(), pdf["ts_ms"].tolist(), pdf["kind"].tolist(),
-            pdf["listing_id"].tolist(), pdf["quantity"].tolist(), pdf["stock"].tolist(),
-        ):
-            if eid in known or (done_ts is not None and (ts, eid) <= (done_ts, done_id)):
-                continue
-            known.add(eid)
-            pending.append([eid, ts, int(kind), _none(lid), _none(qty), _none(stock)])
+        stock = [None if pd.isna(s) else int(s) for s in pdf["stock"].tolist()]
+        columns = (pdf[c].tolist() for c in ("ts_ms", "event_id", "cart_id", "kind", "listing_id", "quantity"))
+        for event in zip(*columns, stock):
+            if event[1] not in known:
+                known.add(event[1])
+                pending.append(event)
     wm = state.getCurrentWatermarkMs()
-    due = sorted([p for p in pending if p[1] < wm], key=lambda p: (p[1], p[0]))
-    rest = [p for p in pending if p[1] >= wm]
-    before = dict(lines)
-    for eid, ts, kind, lid, qty, stock in due:
-        _apply(lines, kind, None if lid is None else int(lid), qty, stock)
-        done_ts, done_id = ts, eid
-    if not lines and not rest:
+    due = sorted((p for p in pending if p[0] < wm), key=lambda p: (p[0], p[1]))
+    rest = [p for p in pending if p[0] >= wm]
+    before = {cart_id: dict(carts.get(cart_id, {})) for cart_id in {p[2] for p in due}}
+    for _, _, cart_id, *change in due:
+        _apply(carts.setdefault(cart_id, {}), *change)
+    rows = []
+    for cart_id, old in before.items():
+        if carts[cart_id] != old:
+            rows += [(cart_id, *line) for line in sorted(carts[cart_id].items())] or [(cart_id, None, None)]
+    filled = [[cart_id, list(lines.items())] for cart_id, lines in carts.items() if lines]
+    if not filled and not rest:
         state.remove()
     else:
-        state.update((json.dumps(lines), json.dumps(rest), done_ts, done_id))
+        state.update((json.dumps(filled), json.dumps(rest)))
         if rest:
-            state.setTimeoutTimestamp(max(min(p[1] for p in rest), wm + 1))
-    if due and lines != before:
-        rows = [(cart_id, int(k), int(v)) for k, v in sorted(lines.items(), key=lambda kv: int(kv[0]))]
-        if not rows:
-            rows = [(cart_id, None, None)]
-        yield pd.DataFrame(rows, columns=["cart_id", "listing_id", "quantity"]).astype(
-            {"listing_id": "Int64", "quantity": "Int32"})
+            state.setTimeoutTimestamp(max(min(p[0] for p in rest), wm + 1))
+    if rows:
+        yield pd.DataFrame({
+            name: pd.array(values, dtype)
+            for name, dtype, values in zip(("cart_id", "listing_id", "quantity"), ("Int64", "Int64", "Int32"), zip(*rows))
+        })
 
 
 def cart_events_stream(kept: DataFrame, addable: DataFrame) -> DataFrame:
@@ -95,7 +88,9 @@ def cart_events_stream(kept: DataFrame, addable: DataFrame) -> DataFrame:
         .otherwise(2)
     joined = ev.join(addable.withColumnRenamed("stock", "_stock"), "listing_id", "left")
     return joined.select(
-        "event_id", "ts", "cart_id", "listing_id", "quantity",
+        "event_id", "ts", "cart_id",
+        # without nulls, so that pandas keeps them whole numbers
+        F.coalesce("listing_id", F.lit(0)).alias("listing_id"), F.coalesce("quantity", F.lit(0)).alias("quantity"),
         F.unix_millis("ts").alias("ts_ms"), kind.alias("kind"),
         F.when(F.col("event_type") == "cart_add", F.col("_stock")).alias("stock"),
     )
@@ -122,7 +117,7 @@ def cart_stream(spark: SparkSession, events_dir: str, root: str, addable: DataFr
                           max_files_per_trigger=max_files_per_trigger)
     snapshot = addable.select("listing_id", "stock").persist()
     events = cart_events_stream(arrivals.kept_stream(spark, root), snapshot).withWatermark("ts", delay)
-    changes = events.groupBy("cart_id").applyInPandasWithState(
+    changes = events.withColumn("key_group", arrivals.key_group("cart_id")).groupBy("key_group").applyInPandasWithState(
         cart_fn, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     query = (

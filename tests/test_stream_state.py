@@ -2,7 +2,7 @@
 
 import pandas as pd
 
-from marketlens.streaming import throttle
+from marketlens.streaming import carts, throttle
 
 
 class State:
@@ -47,3 +47,16 @@ def test_sign_ins_of_one_group_are_counted_by_key():
         (12, "blocked", 5), (13, "success", None),
     ]
     assert state.exists and state.timeout == 7000
+
+
+def test_carts_of_one_group_are_replayed_by_cart():
+    columns = ["ts_ms", "event_id", "cart_id", "kind", "listing_id", "quantity", "stock"]
+    add, put, clear = 0, 1, 2
+    events = [
+        (1000, 1, 7, add, 70, 9, 4), (2000, 2, 8, add, 80, 1, 5), (3000, 3, 7, put, 71, 2, None),
+        (4000, 4, 8, clear, 0, 0, None), (5000, 5, 8, add, 81, 1, None),
+    ]
+    rows, state = replayed(carts.cart_fn, columns, [(0, events), (2500, []), (9000, events[:0])])
+    assert sorted(rows[:2]) == [(7, 70, 4), (8, 80, 1)]
+    assert sorted(rows[2:], key=str) == [(7, 70, 4), (7, 71, 2), (8, None, None)]
+    assert state.exists
